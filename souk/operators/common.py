@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from souk.tables import RetailTables
 
 
-def order_lines(t: RetailTables, *order_columns: str, line_columns: tuple[str, ...] = ()) -> DataFrame:
+def order_lines(t: RetailTables, *order_columns: str, line_columns: tuple[str, ...] = ("product_id",)) -> DataFrame:
     """Distinct lines inner-joined to their distinct order headers on ``order_id``.
 
     Both sides arrive hash-partitioned by ``order_id`` from their dedup, so the
