@@ -5,18 +5,18 @@ whole-row copies of a row. Rows that share a key value are copies, so a copy
 is removed by keeping one row per key; that keeps column pruning intact (only
 the columns a report uses are read and shuffled).
 
-Order lines are clustered by ``order_id`` before the copies are removed: the
-dedup then runs inside that one shuffle and the lines arrive already
-hash-partitioned for the join with the order headers, which are deduplicated
-by ``order_id`` as well. Joining lines to orders therefore costs one shuffle
-per side instead of two for the lines.
+Order lines, payments and shipments are clustered by ``order_id`` before their
+copies are removed: the dedup then runs inside that one shuffle and the rows
+arrive already hash-partitioned for the join with the order headers, which are
+deduplicated by ``order_id`` as well. Joining them to orders (or to each other)
+therefore costs one shuffle per side instead of two.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.functions.expressions import line_amount
@@ -24,6 +24,10 @@ from souk.schema import FACT_TABLES, PRIMARY_KEYS
 from souk.sources.parquet import read_table
 
 
+# Tables whose rows hang off an order; their copies are removed after clustering by order_id.
+ORDER_CHILDREN = ("order_items", "payments", "shipments")
+
+
 @dataclass
 class RetailTables:
     """Lazy access to the marketplace tables under one root folder.
@@ -40,16 +44,22 @@ class RetailTables:
         """The table exactly as landed, copies included."""
         return read_table(self.spark, self.root, name)
 
-    def table(self, name: str, *columns: str) -> DataFrame:
-        """The table with whole-row copies counted once, optionally projected."""
+    def table(self, name: str, *columns: str, where: Column | None = None) -> DataFrame:
+        """The table with whole-row copies counted once, optionally filtered and projected.
+
+        ``where`` is applied before copies are removed: copies are identical, so
+        the result is the same, and the filter still reaches the Parquet scan.
+        """
         df = self.raw(name)
+        if where is not None:
+            df = df.where(where)
         if columns:
             key = PRIMARY_KEYS[name]
             cols = list(columns) if key in columns else [key, *columns]
             df = df.select(*cols)
         if self.deduplicate and name in FACT_TABLES:
             key = PRIMARY_KEYS[name]
-            if name == "order_items" and "order_id" in df.columns:
+            if name in ORDER_CHILDREN and "order_id" in df.columns:
                 # One shuffle by order_id serves both the dedup and the order join.
                 df = df.repartition("order_id").dropDuplicates(["order_id", key])
             else:
@@ -77,29 +87,29 @@ class RetailTables:
     def customers(self) -> DataFrame:
         return self.table("customers")
 
-    def orders(self, *columns: str) -> DataFrame:
-        return self.table("market_orders", *columns)
+    def orders(self, *columns: str, where: Column | None = None) -> DataFrame:
+        return self.table("market_orders", *columns, where=where)
 
-    def lines(self, *columns: str, amount: bool = True) -> DataFrame:
+    def lines(self, *columns: str, amount: bool = True, where: Column | None = None) -> DataFrame:
         """Distinct order lines, with ``total_sale`` = quantity x unit price when ``amount``."""
         cols = list(columns) if columns else ["order_id", "product_id", "quantity", "price_per_unit"]
         if amount:
             for c in ("quantity", "price_per_unit"):
                 if c not in cols:
                     cols.append(c)
-        df = self.table("order_items", *cols)
+        df = self.table("order_items", *cols, where=where)
         if amount:
             df = df.withColumn("total_sale", line_amount(F.col("quantity"), F.col("price_per_unit")))
         return df
 
-    def payments(self, *columns: str) -> DataFrame:
-        return self.table("payments", *columns)
+    def payments(self, *columns: str, where: Column | None = None) -> DataFrame:
+        return self.table("payments", *columns, where=where)
 
-    def shipments(self, *columns: str) -> DataFrame:
-        return self.table("shipments", *columns)
+    def shipments(self, *columns: str, where: Column | None = None) -> DataFrame:
+        return self.table("shipments", *columns, where=where)
 
-    def sale_requests(self, *columns: str) -> DataFrame:
-        return self.table("sale_requests", *columns)
+    def sale_requests(self, *columns: str, where: Column | None = None) -> DataFrame:
+        return self.table("sale_requests", *columns, where=where)
 
 
 def load(spark: SparkSession, root: str, deduplicate: bool = True) -> RetailTables:
