@@ -251,3 +251,196 @@ SELECT w.request_seq, rq.order_id, p.product_name, CASE WHEN w.acc THEN 'accepte
             ELSE '{UNAVAILABLE_PREFIX}' || coalesce(p.product_name, '') || '{UNAVAILABLE_SUFFIX}' END AS message
 FROM walk w JOIN rq ON rq.request_seq = w.request_seq LEFT JOIN products p ON p.product_id = w.product_id
 """
+
+
+# ------------------------------------------------------- full posting decision
+
+
+def decide_requests(requests: DataFrame, taken_order_ids: DataFrame, taken_item_ids: DataFrame,
+                    customer_ids: DataFrame, seller_ids: DataFrame, products: DataFrame,
+                    opening: DataFrame) -> DataFrame:
+    """Decide distinct sale requests with key checks first, then stock allocation.
+
+    * ``duplicate_key``: the order id or line id is already taken (``taken_*``,
+      one column each) or belongs to an earlier request in ``requests`` (the
+      earliest request owns a key even if it is later refused);
+    * ``invalid_reference``: a non-NULL customer or seller id is unknown;
+    * otherwise ``accepted`` or ``unavailable`` from the stock fold over the
+      remaining requests against ``opening`` (product_id, opening).
+
+    Returns one row per request with the outcome columns and what the appended
+    rows need: request_date, customer_id, seller_id, order_item_id, price,
+    stock_before, status, total_sale, message.
+    """
+    owner_o = requests.groupBy("order_id").agg(F.min("request_seq").alias("_owner_o"))
+    owner_i = requests.groupBy("order_item_id").agg(F.min("request_seq").alias("_owner_i"))
+    taken_o = taken_order_ids.toDF("order_id").distinct().withColumn("_taken_o", F.lit(True))
+    taken_i = taken_item_ids.toDF("order_item_id").distinct().withColumn("_taken_i", F.lit(True))
+    known_c = customer_ids.toDF("customer_id").distinct().withColumn("_known_c", F.lit(True))
+    known_s = seller_ids.toDF("seller_id").distinct().withColumn("_known_s", F.lit(True))
+    flagged = (
+        requests.join(owner_o, "order_id", "left").join(owner_i, "order_item_id", "left")
+        .join(taken_o, "order_id", "left").join(taken_i, "order_item_id", "left")
+        .join(known_c, "customer_id", "left").join(known_s, "seller_id", "left")
+    )
+    duplicate = (
+        F.coalesce(F.col("_taken_o"), F.lit(False)) | F.coalesce(F.col("_taken_i"), F.lit(False))
+        | F.coalesce(F.col("request_seq") > F.col("_owner_o"), F.lit(False))
+        | F.coalesce(F.col("request_seq") > F.col("_owner_i"), F.lit(False))
+    )
+    invalid = (F.col("customer_id").isNotNull() & F.col("_known_c").isNull()) | (
+        F.col("seller_id").isNotNull() & F.col("_known_s").isNull()
+    )
+    checked = flagged.withColumn(
+        "_check", F.when(duplicate, "duplicate_key").when(invalid, "invalid_reference")
+    ).drop("_owner_o", "_owner_i", "_taken_o", "_taken_i", "_known_c", "_known_s")
+    allocated = allocate(checked.where(F.col("_check").isNull()), opening).select(
+        "request_seq", "stock_before", "accepted"
+    )
+    decided = checked.join(allocated, "request_seq", "left")
+    status = F.coalesce(F.col("_check"), F.when(F.col("accepted"), "accepted").otherwise("unavailable"))
+    priced = decided.withColumn("status", status).join(
+        products.select("product_id", "product_name", "price"), "product_id", "left"
+    )
+    return priced.select(
+        "request_seq", "order_id", "product_id", "product_name", "quantity", "status",
+        F.when(F.col("status") == "accepted", line_amount("quantity", "price")).alias("total_sale"),
+        notice(F.col("status"), F.col("product_name")).alias("message"),
+        "request_date", "customer_id", "seller_id", "order_item_id", "price", "stock_before",
+    )
+
+
+OUTCOME_COLUMNS = ["request_seq", "order_id", "product_id", "product_name", "quantity", "status", "total_sale",
+                   "message"]
+
+
+def appended_orders(decisions: DataFrame) -> DataFrame:
+    """Order headers appended for accepted requests: NULL status, dated the request day."""
+    return decisions.where(F.col("status") == "accepted").select(
+        "order_id", F.col("request_date").alias("order_date"), "customer_id", "seller_id",
+        F.lit(None).cast("string").alias("order_status"),
+    )
+
+
+def appended_lines(decisions: DataFrame) -> DataFrame:
+    """Order lines appended for accepted requests, at the product's list price."""
+    return decisions.where(F.col("status") == "accepted").select(
+        "order_item_id", "order_id", "product_id", "quantity", F.col("price").alias("price_per_unit")
+    )
+
+
+def first_crossings(decisions: DataFrame, inventory: DataFrame, opening: DataFrame, below: int) -> DataFrame:
+    """Per inventory row, the first accepted request that takes it from >= ``below`` to under it.
+
+    Every row of a product falls by the same amount, so a row's stock before
+    a request is its opening stock minus (product opening - product stock
+    before). ``opening`` is the product's opening largest row stock. The join
+    is by product against the few inventory rows (warehouses) of that product.
+    """
+    rows = inventory.where(F.col("stock").isNotNull()).select(
+        "inventory_id", "product_id", F.col("stock").alias("row_open")
+    ).join(opening.withColumnRenamed("opening", "product_open"), "product_id")
+    accepted = decisions.where(F.col("status") == "accepted").select(
+        "product_id", "request_seq", "quantity", "stock_before"
+    )
+    row_before = F.col("row_open") - F.col("product_open") + F.col("stock_before")
+    crossed = rows.join(accepted, "product_id").where(
+        (row_before >= below) & (row_before - F.col("quantity") < below)
+    )
+    return crossed.groupBy("inventory_id").agg(F.min("request_seq").alias("alert_seq"))
+
+
+def low_stock_rows(inventory: DataFrame, closing: DataFrame, crossings: DataFrame, below: int) -> DataFrame:
+    """Inventory rows whose closing stock is under ``below``, with the request that first crossed it."""
+    rows = inventory.where(F.col("stock").isNotNull()).join(closing, "inventory_id")
+    low = rows.where(F.col("closing_stock") < below).join(crossings, "inventory_id", "left")
+    return low.select(
+        "inventory_id", "product_id", "warehouse_id", F.col("stock").alias("opening_stock"),
+        F.col("closing_stock").cast("int"),
+        F.when(F.col("stock") >= below, F.col("alert_seq")).cast("bigint").alias("alert_seq"),
+    )
+
+
+def post_sales_decisions(spark: SparkSession, path: str) -> DataFrame:
+    """The full posting decision over the whole request feed against the stored tables."""
+    t = load(spark, path)
+    products = t.products
+    return decide_requests(
+        t.sale_requests(),
+        t.raw("market_orders").select("order_id"),
+        t.raw("order_items").select("order_item_id"),
+        t.customers.select("customer_id"),
+        t.sellers.select("seller_id"),
+        products,
+        opening_stock(t.inventory, products),
+    )
+
+
+def posting_walk_ctes(source: str) -> str:
+    """Recursive walk over the request rows of ``source`` (request_seq, product_id, quantity)."""
+    return f"""
+op AS (SELECT product_id, max(stock) AS m FROM inventory
+       WHERE stock IS NOT NULL AND product_id IN (SELECT product_id FROM products) GROUP BY 1),
+q AS (SELECT r.request_seq, r.product_id, r.quantity, op.m AS opening,
+             row_number() OVER (PARTITION BY r.product_id ORDER BY r.request_seq) AS rn
+      FROM {source} r LEFT JOIN op ON op.product_id = r.product_id),
+walk AS (
+  SELECT request_seq, product_id, quantity, rn, opening AS before,
+         (quantity IS NOT NULL AND opening IS NOT NULL AND opening >= quantity) AS acc,
+         CASE WHEN quantity IS NOT NULL AND opening IS NOT NULL AND opening >= quantity
+              THEN opening - quantity ELSE opening END AS after
+  FROM q WHERE rn = 1
+  UNION ALL
+  SELECT q.request_seq, q.product_id, q.quantity, q.rn, w.after,
+         (q.quantity IS NOT NULL AND w.after IS NOT NULL AND w.after >= q.quantity),
+         CASE WHEN q.quantity IS NOT NULL AND w.after IS NOT NULL AND w.after >= q.quantity
+              THEN w.after - q.quantity ELSE w.after END
+  FROM walk w JOIN q ON q.product_id IS NOT DISTINCT FROM w.product_id AND q.rn = w.rn + 1
+)"""
+
+
+# Requests with their key-check result; ``el`` holds the ones that reach allocation.
+POSTING_CHECK_CTES = """
+rq AS (SELECT DISTINCT * FROM sale_requests),
+own AS (SELECT request_seq,
+          (order_id IN (SELECT order_id FROM market_orders)
+           OR order_item_id IN (SELECT order_item_id FROM order_items)
+           OR request_seq > min(request_seq) OVER (PARTITION BY order_id)
+           OR request_seq > min(request_seq) OVER (PARTITION BY order_item_id)) AS dup,
+          ((customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM customers))
+           OR (seller_id IS NOT NULL AND seller_id NOT IN (SELECT seller_id FROM sellers))) AS inv
+        FROM rq),
+el AS (SELECT rq.request_seq, rq.product_id, rq.quantity FROM rq JOIN own USING (request_seq)
+       WHERE NOT own.dup AND NOT own.inv)"""
+
+POST_SALES_SQL = f"""
+WITH RECURSIVE {POSTING_CHECK_CTES}, {posting_walk_ctes('el')},
+d AS (SELECT rq.request_seq, rq.order_id, rq.product_id, p.product_name, rq.quantity,
+             CASE WHEN own.dup THEN 'duplicate_key' WHEN own.inv THEN 'invalid_reference'
+                  WHEN w.acc THEN 'accepted' ELSE 'unavailable' END AS status, p.price
+      FROM rq JOIN own USING (request_seq) LEFT JOIN walk w ON w.request_seq = rq.request_seq
+      LEFT JOIN products p ON p.product_id = rq.product_id)
+SELECT request_seq, order_id, product_id, product_name, quantity, status,
+       CASE WHEN status = 'accepted' THEN CAST(CAST(quantity AS DECIMAL(18,0)) * price AS DECIMAL(18,2)) END
+         AS total_sale,
+       CASE WHEN status = 'accepted' THEN '{CONFIRMED_PREFIX}' || coalesce(product_name, '') || '{CONFIRMED_SUFFIX}'
+            WHEN status = 'unavailable'
+              THEN '{UNAVAILABLE_PREFIX}' || coalesce(product_name, '') || '{UNAVAILABLE_SUFFIX}' END AS message
+FROM d
+"""
+
+# Low-stock rows after posting the whole feed, with the first crossing request (below = 10).
+STREAM_LOW_STOCK_ALERTS_SQL = f"""
+WITH RECURSIVE {POSTING_CHECK_CTES}, {posting_walk_ctes('el')},
+rows AS (SELECT i.inventory_id, i.product_id, i.warehouse_id, i.stock, op.m FROM inventory i
+         LEFT JOIN op ON op.product_id = i.product_id WHERE i.stock IS NOT NULL),
+tk AS (SELECT product_id, sum(quantity) AS taken FROM walk WHERE acc GROUP BY 1),
+cr AS (SELECT rows.inventory_id, min(w.request_seq) AS seq FROM rows JOIN walk w ON w.product_id = rows.product_id
+       WHERE w.acc AND rows.stock - rows.m + w.before >= 10 AND rows.stock - rows.m + w.before - w.quantity < 10
+       GROUP BY 1)
+SELECT rows.inventory_id, rows.product_id, rows.warehouse_id, rows.stock AS opening_stock,
+       CAST(rows.stock - coalesce(tk.taken, 0) AS INTEGER) AS closing_stock,
+       CASE WHEN rows.stock >= 10 THEN cr.seq END AS alert_seq
+FROM rows LEFT JOIN tk ON tk.product_id = rows.product_id LEFT JOIN cr ON cr.inventory_id = rows.inventory_id
+WHERE rows.stock - coalesce(tk.taken, 0) < 10
+"""
