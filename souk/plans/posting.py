@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from souk.operators.posting import (
     OUTCOME_COLUMNS,
+    POST_SALES_SQL as OPERATOR_POST_SALES_SQL,
     appended_lines,
     appended_orders,
     first_crossings,
@@ -68,3 +69,7 @@ def low_stock_after_posting(spark: SparkSession, path: str, decisions: DataFrame
     closing = reduce_inventory(t.inventory, accepted).select("inventory_id", F.col("stock").alias("closing_stock"))
     crossings = first_crossings(decisions, t.inventory, opening, below)
     return low_stock_rows(t.inventory, closing, crossings, below)
+
+
+# Reference SQL for the outcome rows (defined beside the decision logic).
+POST_SALES_SQL = OPERATOR_POST_SALES_SQL

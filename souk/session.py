@@ -40,12 +40,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     Raises when the session names none: output must land on storage every
     executor and the driver share.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
     return root

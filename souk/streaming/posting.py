@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 from souk.operators.posting import (
     OUTCOME_COLUMNS,
+    POST_SALES_SQL,
+    STREAM_LOW_STOCK_ALERTS_SQL as OPERATOR_STREAM_LOW_STOCK_ALERTS_SQL,
     appended_lines,
     appended_orders,
     decide_requests,
@@ -166,3 +168,8 @@ def stream_low_stock_alerts(spark: SparkSession, path: str, out: str | None = No
     run = out or fresh_run_folder(spark, "stream_low_stock_alerts")
     run_posting_stream(spark, path, run, source, max_files_per_trigger, below)
     return stream_alert_rows(spark, path, run, below)
+
+
+# The stream's final outcome equals the batch posting of the whole feed.
+POST_SALES_STREAM_SQL = POST_SALES_SQL
+STREAM_LOW_STOCK_ALERTS_SQL = OPERATOR_STREAM_LOW_STOCK_ALERTS_SQL

@@ -39,9 +39,12 @@ class RetailTables:
     spark: SparkSession
     root: str
     deduplicate: bool = True
+    catalog: bool = False
 
     def raw(self, name: str) -> DataFrame:
-        """The table exactly as landed, copies included."""
+        """The table exactly as landed (or as registered by name, with ``catalog``), copies included."""
+        if self.catalog:
+            return self.spark.table(name)
         return read_table(self.spark, self.root, name)
 
     def table(self, name: str, *columns: str, where: Column | None = None) -> DataFrame:
@@ -115,3 +118,8 @@ class RetailTables:
 def load(spark: SparkSession, root: str, deduplicate: bool = True) -> RetailTables:
     """Open the marketplace tables stored under ``root``."""
     return RetailTables(spark, root, deduplicate)
+
+
+def load_registered(spark: SparkSession) -> RetailTables:
+    """Open the tables registered by name by ``plans.build`` (stored once per row, bucketed)."""
+    return RetailTables(spark, "", deduplicate=False, catalog=True)
