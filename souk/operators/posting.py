@@ -35,7 +35,8 @@ UNAVAILABLE_SUFFIX = " is not available at the moment."
 
 
 def _missing(value) -> bool:
-    return value is None or (isinstance(value, float) and math.isnan(value))
+    """NULL as it reaches pandas: None, NaN or pandas' NA."""
+    return value is None or value is pd.NA or (isinstance(value, float) and math.isnan(value))
 
 
 def fold_sorted_requests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
