@@ -12,6 +12,11 @@ single partition. These helpers get the same numbers in a distributed way:
 
 A dense rank numbers the distinct values the same way and joins them back, so
 heavily tied values never form one oversized sort.
+
+The input is read by several branches (sampling for the ranges, counting,
+numbering, joining back), so it is first checkpointed to the session's
+checkpoint folder: the work that produced it runs once, and the branches
+read stored files instead of re-running the upstream scans and shuffles.
 """
 
 from __future__ import annotations
@@ -22,6 +27,11 @@ from pyspark.sql import functions as F
 _LOCAL_BITS = 33
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Store ``df`` once under the checkpoint folder and continue from the stored copy."""
+    return df.checkpoint(eager=True)
+
+
 def _partition_count(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
@@ -37,6 +47,7 @@ def row_number_global(df: DataFrame, order: list[Column], name: str = "row_num",
     added as that column as well.
     """
     n = _partition_count(df, partitions)
+    df = materialize(df)
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
@@ -64,6 +75,7 @@ def dense_rank_global(df: DataFrame, columns: list[str], order: list[Column], na
     Equal values (NULLs included) share a rank. ``order`` sorts the value
     columns; distinct values make it a total order.
     """
+    df = materialize(df)
     levels = row_number_global(df.select(*columns).distinct(), order, name, partitions)
     renamed = levels.select(*[F.col(c).alias(f"_lv_{c}") for c in columns], F.col(name))
     cond = [F.col(c).eqNullSafe(F.col(f"_lv_{c}")) for c in columns]
@@ -87,3 +99,35 @@ def ntile_global(df: DataFrame, order: list[Column], buckets: int, name: str,
         extra + F.floor((r - 1 - big) / F.greatest(base, F.lit(1))) + 1
     )
     return numbered.withColumn(name, tile.cast("int")).drop("_rn", "_count")
+
+
+def rank_within_groups(df: DataFrame, groups: list[str], values: list[str], order: list[Column], name: str,
+                       dense: bool = False, tiebreak: list[Column] | None = None,
+                       partitions: int | None = None) -> DataFrame:
+    """SQL ``RANK`` (or ``DENSE_RANK``) per group, without one task per group.
+
+    ``order`` sorts the ``values`` inside a group. Rows are numbered over the
+    whole DataFrame in (groups, order, tiebreak) order; a row's rank is the
+    first position of its (group, value) level minus the group's first
+    position, plus one. For a dense rank the distinct levels are numbered the
+    same way. Only per-group and per-level aggregates are joined back, so a
+    group holding most rows is still spread over all range partitions.
+    """
+    keys = groups + values
+    group_order = [F.col(g).asc() for g in groups]
+    df = materialize(df)
+    if dense:
+        levels = row_number_global(df.select(*keys).distinct(), group_order + order, "_pos", partitions)
+        first_in_level = levels
+    else:
+        numbered = row_number_global(df, group_order + order + (tiebreak or []), "_pos", partitions)
+        first_in_level = numbered.groupBy(*keys).agg(F.min("_pos").alias("_pos"))
+    first_in_group = first_in_level.groupBy(*groups).agg(F.min("_pos").alias("_start")).select(
+        *[F.col(g).alias(f"_g_{g}") for g in groups], "_start"
+    )
+    level_rank = first_in_level.join(first_in_group, [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in groups])
+    level_rank = level_rank.select(
+        *[F.col(c).alias(f"_k_{c}") for c in keys], (F.col("_pos") - F.col("_start") + 1).alias(name)
+    )
+    cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in keys]
+    return df.join(level_rank, cond, "inner").drop(*[f"_k_{c}" for c in keys])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from souk.functions.expressions import as_date, full_name, money, ratio_half_up
-from souk.functions.ranking import dense_rank_global, ntile_global
+from souk.functions.ranking import dense_rank_global, materialize, ntile_global
 from souk.operators.common import DISTINCT_FACTS, order_lines, sql_name, sql_ratio
 from souk.tables import load
 
@@ -405,18 +405,35 @@ def _order_amounts(spark: SparkSession, path: str) -> DataFrame:
 def customer_running_total(spark: SparkSession, path: str) -> DataFrame:
     """Each order's amount and the customer's running total up to and including it.
 
-    Orders of one customer follow order_date (NULL last), then order_id.
+    Orders of one customer follow order_date (NULL last), then order_id. A
+    window over a whole customer would put a bulk buyer's orders in one task,
+    so the sum is split in two: totals per (customer, day) get a running sum
+    over days (at most one row per calendar day of a customer), and the
+    orders of one (customer, day) get a running sum among themselves. The
+    per-order amounts feed both halves, so they are checkpointed once.
     """
-    orders = _order_amounts(spark, path).where(F.col("customer_id").isNotNull())
-    w = (
-        Window.partitionBy("customer_id")
-        .orderBy(F.col("order_date").asc_nulls_last(), F.col("order_id").asc())
+    orders = materialize(_order_amounts(spark, path).where(F.col("customer_id").isNotNull()))
+    days = orders.groupBy("customer_id", "order_date").agg(F.sum("order_amount").alias("day_amount"))
+    earlier_days = (
+        Window.partitionBy("customer_id").orderBy(F.col("order_date").asc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    days = days.select(
+        F.col("customer_id").alias("d_customer"), F.col("order_date").alias("d_date"),
+        F.sum("day_amount").over(earlier_days).alias("before_day"),
+    )
+    within_day = (
+        Window.partitionBy("customer_id", "order_date").orderBy("order_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return orders.select(
-        "customer_id", "order_id", "order_date", "order_amount",
-        money(F.sum("order_amount").over(w)).alias("running_total"),
+    orders = orders.withColumn("in_day", F.sum("order_amount").over(within_day))
+    joined = orders.join(
+        days, (F.col("customer_id") == F.col("d_customer")) & F.col("order_date").eqNullSafe(F.col("d_date"))
     )
+    running = F.when(
+        F.col("before_day").isNull() & F.col("in_day").isNull(), F.lit(None)
+    ).otherwise(F.coalesce(F.col("before_day"), F.lit(0)) + F.coalesce(F.col("in_day"), F.lit(0)))
+    return joined.select("customer_id", "order_id", "order_date", "order_amount", money(running).alias("running_total"))
 
 
 CUSTOMER_RUNNING_TOTAL_SQL = f"""
@@ -491,12 +508,14 @@ SELECT CAST(count(DISTINCT customer_id) AS BIGINT) AS unique_customers FROM cust
 """
 
 
-def approx_unique_customers(spark: SparkSession, path: str, rsd: float = 0.005) -> DataFrame:
+def approx_unique_customers(spark: SparkSession, path: str, rsd: float = 0.007) -> DataFrame:
     """Estimated number of distinct customer ids on orders (HyperLogLog++).
 
     The sketch is built per partition and merged, so the estimate does not
     depend on row order or on how the input is split, and copies cannot count
-    twice. ``rsd`` is the target relative standard deviation.
+    twice; no id is shuffled. ``rsd`` is the target relative standard
+    deviation: 0.007 gives a 2^15-register sketch whose standard error is
+    about 0.6%, so a 2% error bound sits at about 3.5 standard errors.
     """
     t = load(spark, path)
     return t.raw("market_orders").agg(

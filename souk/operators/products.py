@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souk.functions.expressions import money, ratio_half_up
-from souk.functions.ranking import dense_rank_global, row_number_global
+from souk.functions.ranking import dense_rank_global, rank_within_groups, row_number_global
 from souk.operators.common import DISTINCT_FACTS, order_lines, sql_ratio
 from souk.tables import load
 
@@ -364,11 +364,10 @@ def product_rank_in_category(spark: SparkSession, path: str) -> DataFrame:
     t = load(spark, path)
     per = _product_sales(spark, path).join(t.products.select("product_id", "product_name", "category_id"),
                                            "product_id")
-    w = Window.partitionBy("category_id").orderBy(F.col("revenue").desc_nulls_last())
-    ranked = per.withColumn("sales_rank", F.rank().over(w).cast("bigint"))
+    ranked = rank_within_groups(per, ["category_id"], ["revenue"], [F.col("revenue").desc_nulls_last()], "sales_rank")
     return ranked.join(t.categories, "category_id", "left").select(
         "category_id", "category_name", "product_id", "product_name", money("revenue").alias("total_sales"),
-        "sales_rank",
+        F.col("sales_rank").cast("bigint"),
     )
 
 
@@ -399,15 +398,25 @@ FROM products
 
 
 def _price_neighbours(spark: SparkSession, path: str, higher: bool) -> DataFrame:
+    """Each priced product with the next price level above (or below) in its category.
+
+    Distinct (category, price) levels are numbered over the whole catalogue in
+    (category, price) order; a level's neighbour is the level numbered one
+    more (or less) in the same category, found by an equi-join, so no window
+    holds a whole category.
+    """
     products = load(spark, path).products.where(F.col("price").isNotNull() & F.col("category_id").isNotNull())
     levels = products.groupBy("category_id", "price").agg(F.min("product_id").alias("first_id"))
-    w = Window.partitionBy("category_id").orderBy("price")
-    step = F.lead if higher else F.lag
-    levels = levels.select(
-        "category_id", "price",
-        step("price").over(w).alias("other_price"), step("first_id").over(w).alias("other_id"),
+    numbered = row_number_global(levels, [F.col("category_id").asc(), F.col("price").asc()], "pos")
+    step = 1 if higher else -1
+    other = numbered.select(
+        F.col("category_id").alias("o_category"), (F.col("pos") - step).alias("o_pos"),
+        F.col("price").alias("other_price"), F.col("first_id").alias("other_id"),
     )
-    return products.select("product_id", "category_id", "price").join(levels, ["category_id", "price"])
+    paired = numbered.join(
+        other, (F.col("category_id") == F.col("o_category")) & (F.col("pos") == F.col("o_pos")), "left"
+    ).select("category_id", "price", "other_price", "other_id")
+    return products.select("product_id", "category_id", "price").join(paired, ["category_id", "price"])
 
 
 def next_higher_priced_product(spark: SparkSession, path: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souk.functions.expressions import as_date, money, ratio_half_up
+from souk.functions.ranking import rank_within_groups
 from souk.operators.common import DISTINCT_FACTS, order_lines, sql_ratio
 from souk.tables import load
 
@@ -261,8 +262,9 @@ def seller_category_revenue(spark: SparkSession, path: str) -> DataFrame:
         .join(t.sellers.select("seller_id", "seller_name"), "seller_id")
         .groupBy("category_name", "seller_name").agg(money(F.sum("revenue")).alias("total_revenue"))
     )
-    w = Window.partitionBy("category_name").orderBy(F.col("total_revenue").desc_nulls_first())
-    return named.withColumn("revenue_rank", F.rank().over(w).cast("bigint"))
+    ranked = rank_within_groups(named, ["category_name"], ["total_revenue"],
+                                [F.col("total_revenue").desc_nulls_first()], "revenue_rank")
+    return ranked.select("category_name", "seller_name", "total_revenue", F.col("revenue_rank").cast("bigint"))
 
 
 SELLER_CATEGORY_REVENUE_SQL = f"""
