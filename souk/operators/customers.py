@@ -20,13 +20,20 @@ from souk.operators.common import DISTINCT_FACTS, order_lines, sql_name, sql_rat
 from souk.tables import load
 
 
-def _customer_totals(spark: SparkSession, path: str) -> DataFrame:
-    """Per customer id: joined line count and summed line amount (NULL if none defined)."""
+def _customer_totals(spark: SparkSession, path: str, grain: str = "line") -> DataFrame:
+    """Per customer id: joined line count (or distinct orders with lines, for ``grain="order"``)
+    and summed line amount (NULL if none defined).
+
+    Lines are folded per order first; the order rows then fold per customer,
+    so the distinct-order count needs no separate distinct aggregation.
+    """
     t = load(spark, path)
     joined = order_lines(t, "customer_id").where(F.col("customer_id").isNotNull())
-    return joined.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("line_count"), F.sum("total_sale").alias("revenue")
+    per_order = joined.groupBy("order_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("total_sale").alias("amount")
     )
+    count = F.sum("lines") if grain == "line" else F.count(F.lit(1))
+    return per_order.groupBy("customer_id").agg(count.alias("line_count"), F.sum("amount").alias("revenue"))
 
 
 def _order_customer_ids(spark: SparkSession, path: str) -> DataFrame:
@@ -38,15 +45,17 @@ def _order_customer_ids(spark: SparkSession, path: str) -> DataFrame:
 # ------------------------------------------------------------------ reports
 
 
-def top_customers_by_state(spark: SparkSession, path: str, n: int = 5) -> DataFrame:
+def top_customers_by_state(spark: SparkSession, path: str, n: int = 5, grain: str = "line") -> DataFrame:
     """In each state, customers ranked by order-line count, then revenue; rank <= n, ties kept.
 
+    ``grain="order"`` counts distinct orders with lines instead of lines.
+
     Rank filters on a partitioned window let Spark keep only the top rows per
     state on each task before the shuffle (a partial group limit), so a state
     holding most customers does not reach one task whole.
     """
     t = load(spark, path)
-    per = _customer_totals(spark, path).join(t.customers, "customer_id")
+    per = _customer_totals(spark, path, grain).join(t.customers, "customer_id")
     w = Window.partitionBy("state").orderBy(F.col("line_count").desc(), F.col("revenue").desc_nulls_first())
     ranked = per.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= n)
     return ranked.select(
@@ -72,10 +81,14 @@ FROM r WHERE rk <= 5
 """
 
 
-def average_order_value(spark: SparkSession, path: str, more_than: int = 5, n: int | None = 10) -> DataFrame:
-    """Revenue per order line for customers with more than ``more_than`` lines; top ``n`` by it."""
+def average_order_value(spark: SparkSession, path: str, more_than: int = 5, n: int | None = 10,
+                        grain: str = "line") -> DataFrame:
+    """Revenue per order line for customers with more than ``more_than`` lines; top ``n`` by it.
+
+    ``grain="order"`` averages per distinct order instead; ``n=None`` keeps every customer.
+    """
     t = load(spark, path)
-    per = _customer_totals(spark, path).where(F.col("line_count") > more_than).join(t.customers, "customer_id")
+    per = _customer_totals(spark, path, grain).where(F.col("line_count") > more_than).join(t.customers, "customer_id")
     out = per.select(
         "customer_id",
         full_name().alias("customer_name"),
@@ -139,14 +152,15 @@ WHERE EXISTS (SELECT 1 FROM market_orders o WHERE o.customer_id = c.customer_id)
 """
 
 
-def customer_lifetime_value(spark: SparkSession, path: str, more_than: int = 5) -> DataFrame:
+def customer_lifetime_value(spark: SparkSession, path: str, more_than: int = 5, grain: str = "line") -> DataFrame:
     """Revenue of customers with more than ``more_than`` lines, densely ranked over all of them.
 
-    The dense rank is computed without a single-partition window (see
-    ``functions.ranking``).
+    ``grain="order"`` applies the threshold to distinct orders; ``more_than=0``
+    keeps every buying customer. The dense rank is computed without a
+    single-partition window (see ``functions.ranking``).
     """
     t = load(spark, path)
-    per = _customer_totals(spark, path).where(F.col("line_count") > more_than).join(t.customers, "customer_id")
+    per = _customer_totals(spark, path, grain).where(F.col("line_count") > more_than).join(t.customers, "customer_id")
     per = per.select("customer_id", full_name().alias("customer_name"), money("revenue").alias("cltv"))
     ranked = dense_rank_global(per, ["cltv"], [F.col("cltv").desc_nulls_first()], "cltv_rank")
     return ranked.select("customer_id", "customer_name", "cltv", F.col("cltv_rank").cast("bigint"))

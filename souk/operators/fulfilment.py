@@ -99,17 +99,20 @@ def _per_order_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def revenue_by_shipping_provider(spark: SparkSession, path: str) -> DataFrame:
+def revenue_by_shipping_provider(spark: SparkSession, path: str, grain: str = "line") -> DataFrame:
     """Per provider: shipment-line pairs, their revenue, and mean order-to-shipping days per pair.
 
     Lines are folded per order first; a shipment then weighs its order's day
     gap by the order's line count, which equals the mean over pairs.
+    ``grain="order"`` counts shipments of orders with lines and weighs each once.
     """
     t = load(spark, path)
     shipments = t.shipments("order_id", "shipping_date", "shipping_providers")
     orders = t.orders("order_date")
     joined = shipments.join(orders, "order_id").join(_per_order_lines(spark, path), "order_id")
     gap = days_between("shipping_date", "order_date")
+    if grain == "order":
+        joined = joined.withColumn("line_count", F.lit(1).cast("long"))
     out = joined.groupBy("shipping_providers").agg(
         F.sum("line_count").cast("bigint").alias("total_orders"),
         money(F.sum("amount")).alias("total_sales"),

@@ -144,17 +144,28 @@ FROM m
 """
 
 
-def most_returned_products(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
-    """The ``n`` products with the highest percent of lines on orders with status 'Returned'."""
+def most_returned_products(spark: SparkSession, path: str, n: int = 10, by: str = "rate") -> DataFrame:
+    """The ``n`` products with the highest percent of lines on orders with status 'Returned'.
+
+    ``by="units"`` ranks by the number of returned lines instead and reports
+    the rate over units (returned units / all units).
+    """
     t = load(spark, path)
+    returned = F.col("order_status") == "Returned"
     per = order_lines(t, "order_status").groupBy("product_id").agg(
-        F.count_if(F.col("order_status") == "Returned").alias("returned"), F.count(F.lit(1)).alias("lines")
-    )
-    out = per.join(t.products.select("product_id", "product_name"), "product_id").select(
-        "product_id", "product_name",
-        ratio_half_up("returned", "lines", num_scale=0, den_scale=0, times=100).alias("return_rate"),
+        F.count_if(returned).alias("returned"), F.count(F.lit(1)).alias("lines"),
+        F.sum(F.when(returned, F.col("quantity"))).alias("returned_units"), F.sum("quantity").alias("units"),
     )
-    return out.orderBy(F.col("return_rate").desc_nulls_first(), F.col("product_id").asc()).limit(n)
+    named = per.join(t.products.select("product_id", "product_name"), "product_id")
+    if by == "units":
+        rate = ratio_half_up(F.coalesce(F.col("returned_units"), F.lit(0)), "units", num_scale=0, den_scale=0,
+                             times=100)
+        order = [F.col("returned").desc(), F.col("product_id").asc()]
+    else:
+        rate = ratio_half_up("returned", "lines", num_scale=0, den_scale=0, times=100)
+        order = [F.col("return_rate").desc_nulls_first(), F.col("product_id").asc()]
+    out = named.select("product_id", "product_name", rate.alias("return_rate"), "returned")
+    return out.orderBy(*order).limit(n).drop("returned")
 
 
 MOST_RETURNED_PRODUCTS_SQL = f"""

@@ -123,3 +123,23 @@ def test_zero_base_year_gives_null_ratio(spark, folder):
 def test_top_sellers_keep_the_limit(spark, folder):
     got = [r.product_id for r in products.top_selling_products(spark, folder, n=2).collect()]
     assert got == [1, 3]
+
+
+def test_order_grain_counts_distinct_orders(spark, folder):
+    got = {r.customer_id: r for r in customers.average_order_value(spark, folder, more_than=1, grain="order").collect()}
+    assert got[1].total_orders == 2 and got[1].average_order_value == M("3.02")
+    by_state = {r.customer_id: r.total_orders for r in customers.top_customers_by_state(spark, folder, grain="order")
+                .collect()}
+    assert by_state[1] == 2 and by_state[2] == 2
+    providers = fulfilment.revenue_by_shipping_provider(spark, folder, grain="order").collect()
+    assert providers == []  # no shipments in these rows
+
+
+def test_returns_ranked_by_units(spark, folder):
+    got = [tuple(r) for r in products.most_returned_products(spark, folder, n=1, by="units").collect()]
+    assert got == [(1, "P1", M("55.56"))]  # 5 of the 9 units of P1 sit on the returned order
+
+
+def test_name_or_id_grouping(spark, folder):
+    by_id = {r.customer_id: r.total_orders for r in customers.classify_customers(spark, folder, key="id").collect()}
+    assert by_id[2] == 3 and by_id[3] == 1 and by_id[4] == 0
