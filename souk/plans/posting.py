@@ -34,7 +34,7 @@ from souk.tables import load
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Write the completion marker of a run folder (its last write)."""
-    spark.createDataFrame([("complete",)], "status string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([("complete",)], "status string").coalesce(1).write.mode("errorifexists").text(
         os.path.join(folder, "_COMPLETE")
     )
 

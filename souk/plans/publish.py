@@ -2,8 +2,10 @@
 
 Runs every business report over the current tables and writes each to its
 own dated folder, ``<out>/<report>/report_date=<date>``, so a daily schedule
-keeps one partition per run and a re-run of the same date replaces only that
-date's output. The reports are independent Spark jobs over the same inputs.
+keeps one partition per run. An existing date folder is never replaced: the
+write fails instead, and a re-run goes to a new ``out`` or date. The reports
+are independent Spark jobs over the same inputs, submitted concurrently so
+the cluster's scheduler can interleave their stages.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +46,7 @@ BUSINESS_REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 def publish_insight_reports(spark: SparkSession, path: str, out: str | None = None,
-                            report_date: str | None = None) -> DataFrame:
+                            report_date: str | None = None, parallel_jobs: int = 4) -> DataFrame:
     """Write every business report under ``out`` for ``report_date``; return what was written.
 
     The result has one row per report: report, report_date, location and the
@@ -51,11 +54,15 @@ def publish_insight_reports(spark: SparkSession, path: str, out: str | None = No
     """
     root = out or fresh_run_folder(spark, "publish_insight_reports")
     day = report_date or dt.date.today().isoformat()
-    written = []
-    for name, report in BUSINESS_REPORTS.items():
+
+    def publish(item: tuple[str, Callable[[SparkSession, str], DataFrame]]) -> tuple[str, str]:
+        name, report = item
         location = os.path.join(root, name, f"report_date={day}")
-        report(spark, path).write.mode("overwrite").parquet(location)
-        written.append((name, location))
+        report(spark, path).write.mode("errorifexists").parquet(location)
+        return name, location
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        written = list(pool.map(publish, BUSINESS_REPORTS.items()))
     summaries = [
         spark.read.parquet(location).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), F.lit(day).cast("date").alias("report_date"),

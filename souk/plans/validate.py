@@ -23,16 +23,25 @@ from souk.session import fresh_run_folder
 from souk.tables import load
 
 
+def conflicting_keys(raw: DataFrame, key: str) -> DataFrame:
+    """Key values carried by rows that are not all copies of one another (column ``_conflict``).
+
+    Only the key column is shuffled to find keys on two or more rows (a
+    partial aggregation); whole rows are compared only for those keys, where
+    map-side combining folds the copies before the distinct-row shuffle.
+    """
+    repeated = raw.select(key).where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
+    candidates = raw.join(repeated.select(key), key, "left_semi")
+    versions = candidates.distinct().groupBy(key).count().where(F.col("count") > 1)
+    return versions.select(key, F.lit(True).alias("_conflict"))
+
+
 def flag_bad_rows(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The landed rows of ``table`` with a boolean ``_bad`` column marking rows to quarantine."""
     t = load(spark, path)
     key = PRIMARY_KEYS[table]
     raw = t.raw(table)
-    conflicting = (
-        raw.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
-        .where(F.col("_versions") > 1).select(key, F.lit(True).alias("_conflict"))
-    )
-    flagged = raw.join(conflicting, key, "left")
+    flagged = raw.join(conflicting_keys(raw, key), key, "left")
     bad = F.col(key).isNull() | F.col("_conflict").isNotNull()
     for child, column, parent in FOREIGN_KEYS:
         if child != table:
@@ -52,7 +61,9 @@ def validate_retail_tables(spark: SparkSession, path: str, out: str | None = Non
     for table in RETAIL_TABLES:
         flagged = flag_bad_rows(spark, path, table)
         flagged.where(F.col("_bad")).drop("_bad").write.parquet(os.path.join(run, "quarantine", table))
-        flagged.where(~F.col("_bad")).drop("_bad").distinct().write.parquet(os.path.join(run, "clean", table))
+        # Rows kept share a key only when they are copies, so one row per key is the distinct set.
+        clean = flagged.where(~F.col("_bad")).drop("_bad").dropDuplicates([PRIMARY_KEYS[table]])
+        clean.write.parquet(os.path.join(run, "clean", table))
     mark_complete(spark, run)
     return spark.read.parquet(os.path.join(run, "violations"))
 
