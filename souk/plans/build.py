@@ -5,7 +5,9 @@ stored bucketed and sorted by ``order_id``: later joins and per-order folds
 between them read matching buckets side by side and need no shuffle. The
 catalogue tables are stored as plain Parquet. Every stored table is
 registered in the session catalog under its own name, so SQL and
-``spark.table`` reach it, and ``tables.load_registered`` opens the bundle.
+``spark.table`` reach it. The store folder has the same layout as a landed
+folder plus a marker, so every report runs on it directly: ``tables.load``
+then skips the dedup pass and reads the bucketed tables through the catalog.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from souk.functions.expressions import line_amount
 from souk.schema import FACT_TABLES, PRIMARY_KEYS, SCHEMAS
 from souk.session import fresh_run_folder
 from souk.sources.csv import load_csv
-from souk.sources.parquet import read_table
+from souk.sources.parquet import read_table, table_path
+from souk.tables import STORE_MARKER
 
 BUCKETED_BY_ORDER = ("market_orders", "order_items", "payments", "shipments")
 
@@ -53,7 +56,10 @@ def build_retail_tables(spark: SparkSession, path: str, out: str | None = None,
         df = read_landed(spark, path, table, source_format)
         if table in FACT_TABLES:
             df = df.dropDuplicates([PRIMARY_KEYS[table]])
-        store_table(df, table, os.path.join(run, table), n)
+        store_table(df, table, table_path(run, table), n)
+    spark.createDataFrame([("retail store",)], "kind string").coalesce(1).write.mode("errorifexists").text(
+        os.path.join(run, STORE_MARKER)
+    )
     lines = spark.table("order_items")
     return lines.withColumn("total_sale", line_amount(F.col("quantity"), F.col("price_per_unit")))
 

@@ -14,36 +14,44 @@ therefore costs one shuffle per side instead of two.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.functions.expressions import line_amount
 from souk.schema import FACT_TABLES, PRIMARY_KEYS
-from souk.sources.parquet import read_table
+from souk.sources.parquet import read_table, table_path
 
 
 # Tables whose rows hang off an order; their copies are removed after clustering by order_id.
 ORDER_CHILDREN = ("order_items", "payments", "shipments")
 
 
+# Marker file of a folder written by ``plans.build``: tables stored once per row, order tables bucketed.
+STORE_MARKER = "_RETAIL_STORE"
+
+
 @dataclass
 class RetailTables:
     """Lazy access to the marketplace tables under one root folder.
 
-    ``deduplicate`` removes whole-row copies from the fact tables; turn it off
-    for tables already stored once per row (see ``plans.build``).
+    ``deduplicate`` removes whole-row copies from the fact tables; it is off
+    for a store built by ``plans.build``, whose tables hold each row once.
+    In a store, a table registered in the session catalog at the same
+    location is read through the catalog, so its buckets by ``order_id`` let
+    joins between order tables run without a shuffle.
     """
 
     spark: SparkSession
     root: str
     deduplicate: bool = True
-    catalog: bool = False
 
     def raw(self, name: str) -> DataFrame:
-        """The table exactly as landed (or as registered by name, with ``catalog``), copies included."""
-        if self.catalog:
+        """The table exactly as stored, copies included."""
+        if not self.deduplicate and registered_at(self.spark, name, table_path(self.root, name)):
             return self.spark.table(name)
         return read_table(self.spark, self.root, name)
 
@@ -115,11 +123,29 @@ class RetailTables:
         return self.table("sale_requests", *columns, where=where)
 
 
-def load(spark: SparkSession, root: str, deduplicate: bool = True) -> RetailTables:
-    """Open the marketplace tables stored under ``root``."""
-    return RetailTables(spark, root, deduplicate)
+def is_store(spark: SparkSession, root: str) -> bool:
+    """Whether ``root`` is a store written by ``plans.build`` (checked by listing, no job)."""
+    try:
+        spark.read.text(os.path.join(root, STORE_MARKER))
+    except AnalysisException:
+        return False
+    return True
+
+
+def registered_at(spark: SparkSession, name: str, location: str) -> bool:
+    """Whether the session catalog has table ``name`` stored at ``location`` (catalog metadata only)."""
+    if not spark.catalog.tableExists(name):
+        return False
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED `{name}`").where("col_name = 'Location'").collect()
+    return bool(rows) and rows[0]["data_type"].rstrip("/").endswith(location.rstrip("/").split(":", 1)[-1])
 
 
-def load_registered(spark: SparkSession) -> RetailTables:
-    """Open the tables registered by name by ``plans.build`` (stored once per row, bucketed)."""
-    return RetailTables(spark, "", deduplicate=False, catalog=True)
+def load(spark: SparkSession, root: str, deduplicate: bool | None = None) -> RetailTables:
+    """Open the marketplace tables under ``root``: a landed folder, or a store built by ``plans.build``.
+
+    Copies are removed unless ``root`` is a store (or ``deduplicate`` says otherwise).
+    """
+    if deduplicate is None:
+        deduplicate = not is_store(spark, root)
+    return RetailTables(spark, root, deduplicate)
+

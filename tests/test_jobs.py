@@ -143,3 +143,23 @@ def test_approx_distinct_within_two_percent(spark, data_root):
         f"SELECT count(DISTINCT customer_id) FROM read_parquet('{folder}/market_orders.parquet')"
     ).fetchall()[0][0]
     assert abs(estimate - exact) <= 0.02 * exact
+
+
+def test_reports_run_on_a_built_store(spark, data_root, tmp_path):
+    from compare import normalise
+    from souk.operators import customers, fulfilment
+    from souk.operators.common import order_lines
+    from souk.tables import load
+
+    landed = os.path.join(data_root, "odd")
+    store = str(tmp_path / "store")
+    build_retail_tables(spark, landed, out=store, buckets=8)
+    assert load(spark, landed).deduplicate and not load(spark, store).deduplicate
+    for report in (customers.top_customers_by_state, fulfilment.amount_paid_per_order, customers.classify_customers):
+        assert normalise(report(spark, store).collect()) == normalise(report(spark, landed).collect())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = order_lines(load(spark, store), "customer_id")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
