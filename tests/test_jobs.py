@@ -163,3 +163,25 @@ def test_reports_run_on_a_built_store(spark, data_root, tmp_path):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_build_from_csv_and_fail_on_bad_values(spark, make_tables, tmp_path):
+    import pytest
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    from souk.schema import SCHEMAS
+
+    folder = make_tables(order_items=[(10, 1, 1, 2, M("1.50")), (10, 1, 1, 2, M("1.50"))])
+    csv_root = tmp_path / "csv"
+    for name in SCHEMAS:
+        df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+        df.coalesce(1).write.option("header", True).csv(str(csv_root / f"{name}.csv"))
+    lines = build_retail_tables(spark, str(csv_root), out=str(tmp_path / "store"), source_format="csv")
+    assert [(r.order_item_id, r.total_sale) for r in lines.collect()] == [(10, M("3.00"))]
+    # A made-up line whose quantity is not a number must fail the job, not become NULL.
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    (bad / "order_items.csv").write_text("order_item_id,order_id,product_id,quantity,price_per_unit\n1,1,1,two,1.00\n")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        load_csv(spark, str(bad / "order_items.csv"), "order_items").collect()

@@ -149,3 +149,25 @@ def test_stream_equals_batch_across_restart(spark, make_tables, tmp_path):
     for r in alerts:
         assert r.closing_stock < 10
         assert (r.alert_seq is None) == (r.opening_stock < 10)
+
+
+def test_stream_matches_reference_on_split_feed(spark, data_root, tmp_path):
+    import pyarrow.parquet as pq
+
+    from compare import assert_same, duck_connection
+    from souk.operators.posting import POST_SALES_SQL, STREAM_LOW_STOCK_ALERTS_SQL
+
+    folder = os.path.join(data_root, "odd")
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    table = pq.read_table(os.path.join(folder, "sale_requests.parquet")).sort_by("received_at")
+    parts = 3
+    for i in range(parts):
+        start, stop = i * table.num_rows // parts, (i + 1) * table.num_rows // parts
+        pq.write_table(table.slice(start, stop - start), str(feed / f"part-{i}.parquet"))
+        os.utime(feed / f"part-{i}.parquet", (1000 + i, 1000 + i))
+    con = duck_connection(folder)
+    outcomes = post_sales_stream(spark, folder, out=str(tmp_path / "s1"), source=str(feed), max_files_per_trigger=1)
+    assert_same(outcomes, con, POST_SALES_SQL)
+    alerts = stream_low_stock_alerts(spark, folder, out=str(tmp_path / "s2"), source=str(feed), max_files_per_trigger=1)
+    assert_same(alerts, con, STREAM_LOW_STOCK_ALERTS_SQL)
