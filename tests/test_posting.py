@@ -171,3 +171,24 @@ def test_stream_matches_reference_on_split_feed(spark, data_root, tmp_path):
     assert_same(outcomes, con, POST_SALES_SQL)
     alerts = stream_low_stock_alerts(spark, folder, out=str(tmp_path / "s2"), source=str(feed), max_files_per_trigger=1)
     assert_same(alerts, con, STREAM_LOW_STOCK_ALERTS_SQL)
+
+
+def test_owned_ids_read_through_range_filters(spark, make_tables, monkeypatch):
+    import souk.streaming.posting as streaming
+    from souk.tables import load
+
+    history = [5, 17, 18, 250, 251, 999, 4000]
+    folder = make_tables(
+        market_orders=[(i, DAY, 1, 1, "Completed") for i in history],
+        order_items=[(i * 10, i, 1, 1, Decimal("1.00")) for i in history],
+    )
+    monkeypatch.setattr(streaming, "IDS_PER_RANGE", 2)  # many narrow ranges
+    ids = streaming.TakenIds(load(spark, folder), lambda batch_id: None)
+    requests = spark.createDataFrame([(17,), (252,), (4000,), (None,)], "order_id long")
+    owned = {r.order_id for r in ids.owned_before(requests, "order_id", 0).collect()}
+    width = ids.width["order_id"]
+    touched = {v // width for v in (17, 252, 4000)}
+    assert owned == {v for v in history if v // width in touched}
+    assert {17, 4000} <= owned
+    monkeypatch.setattr(streaming, "MAX_FILTER_RANGES", 1)  # too many ranges: every range is read
+    assert {r.order_id for r in ids.owned_before(requests, "order_id", 0).collect()} == set(history)
