@@ -20,7 +20,7 @@ STAMP = dt.datetime(2024, 12, 1, 8, 0)
 
 
 def plain_loop(requests, opening):
-    """The reference behaviour: one request at a time, in call order."""
+    """The sequential definition: one request at a time, in call order."""
     stock, out = dict(opening), {}
     for seq, product, qty in sorted(requests):
         before = stock.get(product)
