@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.functions.expressions import line_amount
+from souk.functions.ranking import materialize
 from souk.tables import load
 
 ALLOCATION_SCHEMA = "request_seq long, product_id long, quantity int, stock_before int, accepted boolean"
@@ -295,6 +296,8 @@ def decide_requests(requests: DataFrame, taken_order_ids: DataFrame, taken_item_
     checked = flagged.withColumn(
         "_check", F.when(duplicate, "duplicate_key").when(invalid, "invalid_reference")
     ).drop("_owner_o", "_owner_i", "_taken_o", "_taken_i", "_known_c", "_known_s")
+    # Both the stock fold and the final join read the checked requests: store them once.
+    checked = materialize(checked)
     allocated = allocate(checked.where(F.col("_check").isNull()), opening).select(
         "request_seq", "stock_before", "accepted"
     )
