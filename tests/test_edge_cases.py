@@ -17,6 +17,7 @@ M = Decimal
 def folder(spark, tmp_path_factory):
     from souk.schema import SCHEMAS
 
+    # Made-up marketplace rows for the test; names and amounts are invented.
     rows = dict(
         categories=[(1, "Home"), (2, "Garden")],
         customers=[(1, "Ann", None, "Texas"), (2, "Bob", "Lee", "Texas"), (3, "Bob", "Lee", "Ohio"),

@@ -49,6 +49,7 @@ def test_build_stores_once_registers_and_buckets(spark, make_tables, tmp_path):
 
 
 def test_validate_reports_and_quarantines(spark, make_tables, tmp_path):
+    # Made-up rows with planted violations: a repeated key, a conflicting repeat, an orphan, a long name.
     folder = make_tables(
         customers=[(1, "Ann", "Lee", "Texas"), (2, "Bob", "Lee", "Ohio"),
                    (3, "Averyveryverylongfirstname", "X", "Ohio")],

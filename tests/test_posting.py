@@ -56,6 +56,7 @@ def test_fold_equals_plain_loop(requests, opening, batch_size):
 
 
 def _catalogue():
+    # Made-up catalogue, customers and sellers for the test.
     products = [(1, "Desk", Decimal("199.99"), Decimal("100.00"), 1),
                 (2, "Lamp", Decimal("549.99"), Decimal("200.00"), 1),
                 (3, "Chair", Decimal("249.99"), Decimal("90.00"), 1),
