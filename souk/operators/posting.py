@@ -15,9 +15,9 @@ are accepted, refused, accepted.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +35,78 @@ UNAVAILABLE_PREFIX = "Thank you for your information. The product "
 UNAVAILABLE_SUFFIX = " is not available at the moment."
 
 
-def _missing(value) -> bool:
-    """NULL as it reaches pandas: None, NaN or pandas' NA."""
-    return value is None or value is pd.NA or (isinstance(value, float) and math.isnan(value))
+# Runs shorter than this switch the fold to plain stepping over the next SCALAR_BLOCK requests.
+SHORT_RUN = 16
+SCALAR_BLOCK = 256
+
+
+def _step_block(qty: list, valid: list, stock: int) -> tuple[list, list, int]:
+    """Plain one-request-at-a-time stepping; used where decisions alternate quickly."""
+    before, accepted = [], []
+    for q, ok in zip(qty, valid):
+        before.append(stock)
+        take = ok and stock >= q
+        if take:
+            stock -= q
+        accepted.append(take)
+    return before, accepted, stock
+
+
+def _fold_product(qty: np.ndarray, valid: np.ndarray, stock: int | None,
+                  before: np.ndarray, before_ok: np.ndarray, accepted: np.ndarray) -> int | None:
+    """Decide one product's requests (in call order) from ``stock``; return the stock left.
+
+    Exact and vectorised by runs: from stock s, consecutive requests are all
+    accepted while the cumulative demand c_j (NULL quantities count 0 and are
+    refused) stays <= s, because request j sees s - c_(j-1) and needs at least
+    q_j. At the first request that does not fit, requests are refused until
+    the first one whose quantity is <= s. Each run is one numpy step over a
+    window that doubles while runs stay long; where runs turn short the fold
+    steps through a block one request at a time, so the cost stays linear
+    either way, even for a product holding a large share of all requests.
+    """
+    n = len(qty)
+    if stock is None:
+        before_ok[:] = False
+        accepted[:] = False
+        return None
+    before_ok[:] = True
+    i, window, short = 0, 64, False
+    while i < n:
+        if short:
+            end = min(n, i + SCALAR_BLOCK)
+            b, a, stock = _step_block(qty[i:end].tolist(), valid[i:end].tolist(), stock)
+            before[i:end] = b
+            accepted[i:end] = a
+            i, short, window = end, False, 64
+            continue
+        end = min(n, i + window)
+        q, ok = qty[i:end], valid[i:end]
+        demand = np.cumsum(np.where(ok, q, 0))
+        misses = ok & (demand > stock)
+        k = int(np.argmax(misses)) if misses.any() else end - i
+        if k:
+            before[i:i + k] = stock - (demand[:k] - np.where(ok[:k], q[:k], 0))
+            accepted[i:i + k] = ok[:k]
+            stock -= int(demand[k - 1])
+            i += k
+        if i >= end and end < n:
+            window *= 2
+            continue
+        if i >= n:
+            break
+        end = min(n, i + window)
+        fits = valid[i:end] & (qty[i:end] <= stock)
+        m = int(np.argmax(fits)) if fits.any() else end - i
+        before[i:i + m] = stock
+        accepted[i:i + m] = False
+        i += m
+        if m >= end - i + m:
+            window *= 2
+        else:
+            short = k < SHORT_RUN and m < SHORT_RUN
+            window = 64
+    return stock
 
 
 def fold_sorted_requests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -49,29 +118,38 @@ def fold_sorted_requests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
     """
     current, stock, started = None, None, False
     for pdf in batches:
-        seqs = pdf["request_seq"].tolist()
-        pids = pdf["product_id"].tolist()
-        qtys = pdf["quantity"].tolist()
-        opens = pdf["opening"].tolist()
-        before, accepted = [], []
-        for pid, qty, opening in zip(pids, qtys, opens):
-            if _missing(pid):
-                before.append(None)
-                accepted.append(False)
+        n = len(pdf)
+        pid = pdf["product_id"].astype("Int64")
+        pid_missing = pid.isna().to_numpy()
+        pid_values = pid.to_numpy(dtype="int64", na_value=0)
+        quantity = pdf["quantity"].astype("Int64")
+        valid = ~quantity.isna().to_numpy()
+        qty = quantity.to_numpy(dtype="int64", na_value=0)
+        opening = pdf["opening"].astype("Int64")
+        opening_missing = opening.isna().to_numpy()
+        opening_values = opening.to_numpy(dtype="int64", na_value=0)
+        before = np.zeros(n, dtype="int64")
+        before_ok = np.zeros(n, dtype=bool)
+        accepted = np.zeros(n, dtype=bool)
+        # Segments of equal product id (NULL ids are their own rows and are refused).
+        change = np.ones(n, dtype=bool)
+        if n > 1:
+            change[1:] = (pid_values[1:] != pid_values[:-1]) | pid_missing[1:] | pid_missing[:-1]
+        starts = np.flatnonzero(change)
+        ends = np.append(starts[1:], n)
+        for a, b in zip(starts.tolist(), ends.tolist()):
+            if pid_missing[a]:
                 continue
-            if not started or pid != current:
-                current, started = pid, True
-                stock = None if _missing(opening) else int(opening)
-            before.append(stock)
-            ok = stock is not None and not _missing(qty) and stock >= int(qty)
-            if ok:
-                stock -= int(qty)
-            accepted.append(ok)
+            product = int(pid_values[a])
+            if not started or product != current:
+                current, started = product, True
+                stock = None if opening_missing[a] else int(opening_values[a])
+            stock = _fold_product(qty[a:b], valid[a:b], stock, before[a:b], before_ok[a:b], accepted[a:b])
         yield pd.DataFrame({
-            "request_seq": seqs,
-            "product_id": pd.array([None if _missing(p) else int(p) for p in pids], dtype="Int64"),
-            "quantity": pd.array([None if _missing(q) else int(q) for q in qtys], dtype="Int32"),
-            "stock_before": pd.array(before, dtype="Int32"),
+            "request_seq": pdf["request_seq"].to_numpy(),
+            "product_id": pid,
+            "quantity": quantity.astype("Int32"),
+            "stock_before": pd.arrays.IntegerArray(before.astype("int32"), ~before_ok),
             "accepted": accepted,
         })
 
