@@ -186,3 +186,16 @@ def test_build_from_csv_and_fail_on_bad_values(spark, make_tables, tmp_path):
     (bad / "order_items.csv").write_text("order_item_id,order_id,product_id,quantity,price_per_unit\n1,1,1,two,1.00\n")
     with pytest.raises((PySparkException, Py4JJavaError)):
         load_csv(spark, str(bad / "order_items.csv"), "order_items").collect()
+
+
+def test_publish_never_replaces_a_published_date(spark, data_root, tmp_path):
+    import pytest
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    folder = os.path.join(data_root, "sf0.001")
+    out = str(tmp_path / "published")
+    publish_insight_reports(spark, folder, out=out, report_date="2024-12-30")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        publish_insight_reports(spark, folder, out=out, report_date="2024-12-30")
+    assert publish_insight_reports(spark, folder, out=out, report_date="2024-12-31").count() == len(BUSINESS_REPORTS)
