@@ -58,15 +58,16 @@ def exact_duplicates(documents: DataFrame, salts: int = 16, id: str = "doc_id",
 
 def without_copies(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without repeated texts, all columns of the row that stays unchanged."""
-    decided = exact_duplicates(documents, id=id, text=text).groupBy(F.col(id).alias("_id"), "text_sha256").agg(
-        F.max("kept").alias("_kept"), F.count("*").alias("_rows"))
+    decided = exact_duplicates(documents, id=id, text=text).groupBy(F.col(id).alias("keyed_id"), "text_sha256").agg(
+        F.max("kept").alias("kept"), F.count("*").alias("copies"))
     # Most texts occur once and need no decision.
-    decided = store(decided.where("not _kept or _rows > 1"), "copies")
-    keyed = documents.withColumn("_sha", F.sha2(normalised(F.col(text)), 256))
-    same = F.col(id).eqNullSafe(F.col("_id")) & (F.col("_sha") == F.col("text_sha256"))
+    decided = store(decided.where("not kept or copies > 1"), "copies")
+    keyed = documents.select(
+        F.struct("*").alias("row"), F.col(id).alias("id"), F.sha2(normalised(F.col(text)), 256).alias("sha"))
+    same = F.col("id").eqNullSafe(F.col("keyed_id")) & (F.col("sha") == F.col("text_sha256"))
     single = keyed.join(decided, same, "left_anti")
-    repeated = keyed.join(decided.where("_kept"), same, "left_semi").dropDuplicates([id, "_sha"])
-    return single.union(repeated).drop("_sha")
+    repeated = keyed.join(decided.where("kept"), same, "left_semi").dropDuplicates(["id", "sha"])
+    return single.union(repeated).select("row.*")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,8 +95,9 @@ def fixed_wording(pages: DataFrame, min_pages: int = 5) -> DataFrame:
 
     ``pages`` has host and html. Vectors are compared by a sum over pages of the
     page's hash times the count, which combines in any order, so a host with
-    very many pages is never gathered. Copies of a page count once. A host needs
-    ``min_pages`` different pages.
+    very many pages is never gathered. A block that stands several times on
+    every page has a multiple of the skeleton's vector and belongs to it too.
+    Copies of a page count once. A host needs ``min_pages`` different pages.
     """
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,10 +120,10 @@ def fixed_wording(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     vector = F.sum(F.pmod(F.xxhash64("page"), F.lit(1 << 31)) * F.col("n")).alias("vector")
     classes = found.groupBy("host", "token", "wording").agg(vector, F.count("*").alias("pages"))
     skeleton = classes.where(~F.col("wording")).groupBy("host").agg(
-        F.max(F.struct("pages", "vector")).alias("top")).where(F.col("top.pages") >= min_pages)
+        F.max(F.struct("pages", (-F.col("vector")).alias("vector"))).alias("top")).where(F.col("top.pages") >= min_pages)
     return (
         classes.where("wording").join(skeleton, "host")
-        .where((F.col("pages") == F.col("top.pages")) & (F.col("vector") == F.col("top.vector")))
+        .where((F.col("pages") == F.col("top.pages")) & (F.col("vector") % F.col("top.vector") == 0))
         .groupBy("host").agg(F.collect_list("token").alias("wording"))
     )
 
@@ -134,9 +135,8 @@ def main_text(pages: DataFrame, min_pages: int = 5, url: str = "url", page: str
     a host of their own; repeated rows are each extracted. An empty table gives
     no rows. Other columns stay.
     """
-    hosted = pages.withColumn("_host", _host(F.col(url)))
-    wording = store(fixed_wording(hosted.select(F.col("_host").alias("host"), F.coalesce(page, F.lit("")).alias("html")), min_pages),
-                    "templates").toDF("_host", "_wording")
+    hosted = pages.select(F.struct("*").alias("row"), _host(F.col(url)).alias("host"), F.coalesce(F.col(page), F.lit("")).alias("html"))
+    wording = store(fixed_wording(hosted.select("host", "html"), min_pages), "templates")
 
     @F.pandas_udf("string")
     def extracted(texts: pd.Series, fixed: pd.Series) -> pd.Series:
@@ -147,8 +147,8 @@ def main_text(pages: DataFrame, min_pages: int = 5, url: str = "url", page: str
                 b for b, article in page_blocks(text or "")[1] if article or not known or _key(b) not in known))
         return pd.Series(made, dtype=object)
 
-    kept = [F.col(f"`{c}`") for c in pages.columns if c != page]
-    return hosted.join(wording, "_host", "left").select(*kept, extracted(F.col(page), F.col("_wording")).alias("text"))
+    kept = [F.col("row")[c].alias(c) for c in pages.columns if c not in (page, "text")]
+    return hosted.join(wording, "host", "left").select(*kept, extracted("html", "wording").alias("text"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

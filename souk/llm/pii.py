@@ -61,7 +61,7 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every value in a known format, by kind and then start."""
     spans = [("email", *span) for span in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in m[0].split(".")):
             spans.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         digits = _NOT_DIGITS.sub("", m[0])
@@ -167,18 +167,17 @@ def redact(documents: DataFrame, text: str = "text") -> DataFrame:
     Columns and rows stay; NULL texts stay NULL. Overlapping spans are replaced
     as one, under the kind that starts first.
     """
-    spans = personal_data(documents).select("text_key", F.concat("known", "found").alias("_spans")).where(F.size("_spans") > 0)
-    spans = store(spans.dropDuplicates(["text_key"]).withColumnRenamed("text_key", "_text_key"), "redactions")
-    kept = "`" + text + "`"
+    spans = personal_data(documents).select("text_key", F.to_json(F.concat("known", "found")).alias("spans")).where("spans <> '[]'")
+    spans = store(spans.distinct(), "redactions")
 
     @F.pandas_udf("string")
     def replaced(texts, span_lists):
         return texts.combine(span_lists, _without)
 
-    key = F.sha2(F.coalesce(F.col(kept), F.lit("")), 256)
-    joined = documents.join(spans, key == F.col("_text_key"), "left")
-    new = F.when(F.col("_spans").isNull(), F.col(kept)).otherwise(replaced(F.col(kept), F.to_json("_spans")))
-    return joined.withColumn(text, new).select(*[F.col(f"`{c}`") for c in documents.columns])
+    rows = documents.select(F.struct("*").alias("row"), F.sha2(F.coalesce(F.col(text), F.lit("")), 256).alias("text_key"))
+    old = F.col("row")[text]
+    new = F.when(F.col("spans").isNull(), old).otherwise(replaced(old, F.col("spans"))).alias(text)
+    return rows.join(spans, "text_key", "left").select(*[new if c == text else F.col("row")[c].alias(c) for c in documents.columns])
 
 
 def _without(text: str | None, spans: str | None) -> str | None:

@@ -30,9 +30,9 @@ RULES = {
 LEDGER = "blob string, rule string, version int, spans array<struct<start:int,end:int>>"
 
 
-def spans_of(text: str, rule: str) -> list[dict[str, int]]:
+def spans_of(text: str, rule: tuple) -> list[dict[str, int]]:
     """Start and end (code points, exclusive) of each match of a rule."""
-    _, pattern, group, least = RULES[rule]
+    _, pattern, group, least = rule
     return [{"start": m.start(), "end": m.end()} for m in pattern.finditer(text) if len(m[group]) >= least]
 
 
@@ -46,18 +46,18 @@ def _ledger(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], LEDGER)
 
 
-def find_secrets(documents: DataFrame, ledger: str, id: str = "doc_id", text: str = "text") -> DataFrame:
+def find_secrets(documents: DataFrame, ledger: str, rules: dict[str, tuple] = RULES, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Secrets of every document, scanning only what the ledger folder does not know.
 
     Returns one row per input row: ``id``, ``blob`` (digest of the text) and
-    ``found``, an array of (start, place of the rule in RULES, rule, end) in
+    ``found``, an array of (start, place of the rule in ``rules``, rule, end) in
     that order. NULL and empty texts hold nothing; repeated rows are reported
     each. An empty table gives no rows. Other columns are ignored. New ledger
     entries go to a folder of their own under ``ledger``; running two scans on
     one ledger at once may scan a blob twice but gives the same findings.
     """
     spark = documents.sparkSession
-    current = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(RULES[rule][0]).alias("version")) for rule in RULES])
+    current = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(rules[rule][0]).alias("version")) for rule in rules])
     content = F.coalesce(F.col(text), F.lit(""))
     blobs = documents.select(F.sha2(content, 256).alias("blob"), content.alias("text"))
     blobs = blobs.groupBy("blob").agg(F.any_value("text").alias("text"))
@@ -67,18 +67,18 @@ def find_secrets(documents: DataFrame, ledger: str, id: str = "doc_id", text: st
     ).where(F.size("todo") > 0)
 
     @F.pandas_udf("array<struct<rule:string,version:int,spans:array<struct<start:int,end:int>>>>")
-    def scanned(texts: pd.Series, rules: pd.Series) -> pd.Series:
+    def scanned(texts: pd.Series, missing: pd.Series) -> pd.Series:
         return pd.Series([
-            [{"rule": r, "version": RULES[r][0], "spans": spans_of(t, r)} for r in todo.split(",")]
-            for t, todo in zip(texts, rules)], dtype=object)
+            [{"rule": r, "version": rules[r][0], "spans": spans_of(t, rules[r])} for r in todo.split(",")]
+            for t, todo in zip(texts, missing)], dtype=object)
 
     entries = unseen.select("blob", F.explode(scanned("text", F.array_join("todo.rule", ","))).alias("entry")).select("blob", "entry.*")
     entries.write.parquet(os.path.join(ledger, f"scan-{uuid.uuid4().hex}"))
 
-    order = F.create_map(*[F.lit(x) for i, rule in enumerate(RULES) for x in (rule, i)])
+    order = F.create_map(*[F.lit(x) for i, rule in enumerate(rules) for x in (rule, i)])
     findings = (
         _ledger(spark, ledger).where(F.size("spans") > 0)
-        .join(F.broadcast(spark.createDataFrame([(r, v[0]) for r, v in RULES.items()], "rule string, version int")), ["rule", "version"])
+        .join(F.broadcast(spark.createDataFrame([(r, v[0]) for r, v in rules.items()], "rule string, version int")), ["rule", "version"])
         .dropDuplicates(["blob", "rule"])
         .select("blob", F.explode(F.transform("spans", lambda s: F.struct(
             s["start"].alias("start"), order[F.col("rule")].alias("place"), F.col("rule").alias("rule"), s["end"].alias("end")))).alias("s"))

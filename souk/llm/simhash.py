@@ -175,8 +175,9 @@ def without_near_duplicates(documents: DataFrame, id: str = "doc_id", text: str
     Rows without an id always stay: nothing names them.
     """
     groups = near_duplicates(documents, id=id, text=text)
-    dropped = groups.groupBy(F.col(id).alias("_id")).agg(F.min(F.col("component_id") != F.col(id)).alias("_all")).where("_all")
-    return documents.join(store(dropped, "near-duplicates"), F.col(id) == F.col("_id"), "left_anti")
+    dropped = groups.groupBy(F.col(id).alias("dropped")).agg(F.min(F.col("component_id") != F.col(id)).alias("always")).where("always")
+    rows = documents.select(F.struct("*").alias("row"), F.col(id).alias("id"))
+    return rows.join(store(dropped, "near-duplicates"), F.col("id") == F.col("dropped"), "left_anti").select("row.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
