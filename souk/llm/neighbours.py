@@ -62,12 +62,14 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 2, projections: int = 5, width: float = 2.0,
-            probes: int = 96, seed: int = 11, id: str = "vec_id", vector: str = "embedding") -> DataFrame:
+            probes: int = 96, seed: int = 11, crowd: int = 20_000, id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The ``k`` nearest other rows found for each query row, by cosine.
 
     Returns ``query_id``, ``rank`` from 1, ``id`` and ``score``, ties to the
     smaller id, fewer rows where there are fewer candidates. Every vector is
     indexed in every table; ``probes`` buckets are visited per query and table.
+    A bucket of more than ``crowd`` vectors is split into parts of about that
+    size, and its queries visit every part, so no task holds a whole hot bucket.
     Vectors that are NULL, zero, or hold NULL or non-finite components take no
     part, nor do rows without an id; vectors of another length than the first
     one found raise an error. Rows that repeat id and vector count once. An
@@ -117,9 +119,22 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 2, p
                     names, held = [np.concatenate(names)], [np.concatenate(held)]
                     yield _ranked(ids, matrix, names[0], held[0], k + 1)
 
+    def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                matrix = batch.column(0).flatten().to_numpy().reshape(batch.num_rows, -1)
+                for table, places in enumerate(_places(matrix, tables, projections, width, seed)):
+                    yield pa.RecordBatch.from_arrays([pa.array(_bucket(table, np.floor(places)))], ["bucket"])
+
     columns = ["bucket", "probe", "id", "vector"]
+    sizes = groups.select("vector").mapInArrow(buckets, "bucket long").groupBy("bucket").count()
+    crowded = store(sizes.where(F.col("count") > crowd).select("bucket", F.ceil(F.col("count") / crowd).alias("parts")), "crowded-buckets")
+    visited = F.when(F.col("probe"), F.sequence(F.lit(1), "parts")).otherwise(F.array(F.pmod(F.xxhash64("id"), "parts") + 1))
+    part = F.explode(F.when(F.col("parts").isNull(), F.array("bucket")).otherwise(
+        F.transform(visited, lambda n: F.xxhash64("bucket", n)))).alias("bucket")
     offered = (
         groups.select("group", "vector", "asked").mapInArrow(hashed, "bucket long, probe boolean, id long, vector binary")
+        .join(crowded, "bucket", "left").select(part, "probe", "id", "vector")
         .repartition("bucket").sortWithinPartitions("bucket", "probe")
         .mapInArrow(search, "query long, group long, score double")
         .distinct()

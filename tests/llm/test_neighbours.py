@@ -33,6 +33,12 @@ def test_recall_and_scores(spark):
     assert hits >= 0.9 * 200
 
 
+def test_split_buckets_find_the_same(spark):
+    vectors = table(spark, np.random.default_rng(5).normal(size=(600, 8)))
+    whole, split = (neighbours.nearest(vectors, F.col("vec_id") % 50 == 0, crowd=crowd) for crowd in (20_000, 3))
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, split.collect()))
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     nan, inf = float("nan"), float("inf")
     vectors = [[1, 0], None, [0, 0], [nan, 1], [inf, 1], [None, 1], [1, 0], [1, 0], [1, 0.1], []]
