@@ -13,10 +13,9 @@ single partition. These helpers get the same numbers in a distributed way:
 A dense rank numbers the distinct values the same way and joins them back, so
 heavily tied values never form one oversized sort.
 
-The input is read by several branches (sampling for the ranges, counting,
-numbering, joining back), so it is first checkpointed to the session's
-checkpoint folder: the work that produced it runs once, and the branches
-read stored files instead of re-running the upstream scans and shuffles.
+The partitioned rows are checkpointed with their positions, and both the counts
+and the numbers come from that one stored copy. Range partitioning samples its
+input, so computing it once per branch could draw different borders.
 """
 
 from __future__ import annotations
@@ -47,11 +46,10 @@ def row_number_global(df: DataFrame, order: list[Column], name: str = "row_num",
     added as that column as well.
     """
     n = _partition_count(df, partitions)
-    df = materialize(df)
+    positioned = materialize(
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id()))
     ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
+        positioned
         .withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))
     )
@@ -115,13 +113,14 @@ def rank_within_groups(df: DataFrame, groups: list[str], values: list[str], orde
     """
     keys = groups + values
     group_order = [F.col(g).asc() for g in groups]
-    df = materialize(df)
     if dense:
+        df = materialize(df)
         levels = row_number_global(df.select(*keys).distinct(), group_order + order, "_pos", partitions)
         first_in_level = levels
     else:
-        numbered = row_number_global(df, group_order + order + (tiebreak or []), "_pos", partitions)
-        first_in_level = numbered.groupBy(*keys).agg(F.min("_pos").alias("_pos"))
+        df = row_number_global(df, group_order + order + (tiebreak or []), "_row", partitions)
+        first_in_level = df.groupBy(*keys).agg(F.min("_row").alias("_pos"))
+        df = df.drop("_row")
     first_in_group = first_in_level.groupBy(*groups).agg(F.min("_pos").alias("_start")).select(
         *[F.col(g).alias(f"_g_{g}") for g in groups], "_start"
     )

@@ -15,6 +15,7 @@ are accepted, refused, accepted.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,9 @@ from pyspark.sql import functions as F
 
 from souk.functions.expressions import line_amount
 from souk.functions.ranking import materialize
+from souk.schema import SCHEMAS
+from souk.session import fresh_run_folder
+from souk.sources.parquet import table_path
 from souk.tables import load
 
 ALLOCATION_SCHEMA = "request_seq long, product_id long, quantity int, stock_before int, accepted boolean"
@@ -35,77 +39,22 @@ UNAVAILABLE_PREFIX = "Thank you for your information. The product "
 UNAVAILABLE_SUFFIX = " is not available at the moment."
 
 
-# Runs shorter than this switch the fold to plain stepping over the next SCALAR_BLOCK requests.
-SHORT_RUN = 16
-SCALAR_BLOCK = 256
-
-
-def _step_block(qty: list, valid: list, stock: int) -> tuple[list, list, int]:
-    """Plain one-request-at-a-time stepping; used where decisions alternate quickly."""
-    before, accepted = [], []
-    for q, ok in zip(qty, valid):
-        before.append(stock)
-        take = ok and stock >= q
-        if take:
-            stock -= q
-        accepted.append(take)
-    return before, accepted, stock
-
 
 def _fold_product(qty: np.ndarray, valid: np.ndarray, stock: int | None,
                   before: np.ndarray, before_ok: np.ndarray, accepted: np.ndarray) -> int | None:
-    """Decide one product's requests (in call order) from ``stock``; return the stock left.
-
-    Exact and vectorised by runs: from stock s, consecutive requests are all
-    accepted while the cumulative demand c_j (NULL quantities count 0 and are
-    refused) stays <= s, because request j sees s - c_(j-1) and needs at least
-    q_j. At the first request that does not fit, requests are refused until
-    the first one whose quantity is <= s. Each run is one numpy step over a
-    window that doubles while runs stay long; where runs turn short the fold
-    steps through a block one request at a time, so the cost stays linear
-    either way, even for a product holding a large share of all requests.
+    """Decide one product's requests in call order from ``stock``; return the stock left.
+
+    A request without a quantity, or for a product without stock rows, is refused.
     """
-    n = len(qty)
     if stock is None:
-        before_ok[:] = False
-        accepted[:] = False
         return None
-    before_ok[:] = True
-    i, window, short = 0, 64, False
-    while i < n:
-        if short:
-            end = min(n, i + SCALAR_BLOCK)
-            b, a, stock = _step_block(qty[i:end].tolist(), valid[i:end].tolist(), stock)
-            before[i:end] = b
-            accepted[i:end] = a
-            i, short, window = end, False, 64
-            continue
-        end = min(n, i + window)
-        q, ok = qty[i:end], valid[i:end]
-        demand = np.cumsum(np.where(ok, q, 0))
-        misses = ok & (demand > stock)
-        k = int(np.argmax(misses)) if misses.any() else end - i
-        if k:
-            before[i:i + k] = stock - (demand[:k] - np.where(ok[:k], q[:k], 0))
-            accepted[i:i + k] = ok[:k]
-            stock -= int(demand[k - 1])
-            i += k
-        if i >= end and end < n:
-            window *= 2
-            continue
-        if i >= n:
-            break
-        end = min(n, i + window)
-        fits = valid[i:end] & (qty[i:end] <= stock)
-        m = int(np.argmax(fits)) if fits.any() else end - i
-        before[i:i + m] = stock
-        accepted[i:i + m] = False
-        i += m
-        if m >= end - i + m:
-            window *= 2
-        else:
-            short = k < SHORT_RUN and m < SHORT_RUN
-            window = 64
+    seen, taken = [], []
+    for q, ok in zip(qty.tolist(), valid.tolist()):
+        seen.append(stock)
+        taken.append(ok and stock >= q)
+        if taken[-1]:
+            stock -= q
+    before[:], before_ok[:], accepted[:] = seen, True, taken
     return stock
 
 
@@ -252,12 +201,21 @@ def accepted_sales(allocated: DataFrame, requests: DataFrame, products: DataFram
     )
 
 
-def append_sales(spark: SparkSession, path: str) -> DataFrame:
-    """Accepted requests (as allocated) turned into new order headers and priced order lines."""
+def append_sales(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Turn accepted requests (as allocated) into new order headers and priced order lines, and store both.
+
+    The rows to append are written to ``market_orders.parquet`` and
+    ``order_items.parquet`` under the run folder ``out``; the input stays as it is.
+    """
+    run = out or fresh_run_folder(spark, "append_sales")
     t = load(spark, path)
     requests = t.sale_requests()
     allocated = allocate(requests, opening_stock(t.inventory))
-    return accepted_sales(allocated, requests, t.products)
+    accepted_sales(allocated, requests, t.products).write.parquet(os.path.join(run, "sales"))
+    sales = spark.read.parquet(os.path.join(run, "sales"))
+    for table in ("market_orders", "order_items"):
+        sales.select(*SCHEMAS[table].names).write.parquet(table_path(run, table))
+    return sales
 
 
 APPEND_SALES_SQL = f"""
@@ -282,11 +240,16 @@ def reduce_inventory(inventory: DataFrame, allocated: DataFrame) -> DataFrame:
     )
 
 
-def decrement_inventory(spark: SparkSession, path: str) -> DataFrame:
-    """The inventory snapshot after all accepted requests (as allocated); the input is not changed."""
+def decrement_inventory(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write the inventory snapshot after all accepted requests (as allocated); the input is not changed.
+
+    The snapshot lies in ``inventory.parquet`` under the run folder ``out``.
+    """
+    run = out or fresh_run_folder(spark, "decrement_inventory")
     t = load(spark, path)
     allocated = allocate(t.sale_requests("product_id", "quantity"), opening_stock(t.inventory))
-    return reduce_inventory(t.inventory, allocated)
+    reduce_inventory(t.inventory, allocated).write.parquet(table_path(run, "inventory"))
+    return spark.read.parquet(table_path(run, "inventory"))
 
 
 DECREMENT_INVENTORY_SQL = f"""

@@ -117,13 +117,15 @@ def product_profit_margin(spark: SparkSession, path: str) -> DataFrame:
 
     Cost is per product, so per-product sums of amount and units suffice:
     sum(amount - quantity x cogs) = sum(amount) - cogs x sum(quantity) over the
-    lines that have an amount.
+    lines that have an amount. Whole cents are divided: they are exact as
+    doubles, so equal margins give equal quotients and share a rank.
     """
     t = load(spark, path)
     per = _product_sales(spark, path).join(t.products, "product_id")
     profit = F.col("revenue") - F.col("cogs") * F.col("units_with_amount")
     margin = F.when(
-        F.col("revenue") != 0, F.lit(100.0) * profit.cast("double") / F.col("revenue").cast("double")
+        F.col("revenue") != 0,
+        (profit * 100).cast("decimal(38,0)").cast("double") / (F.col("revenue") * 100).cast("decimal(38,0)").cast("double") * 100.0,
     )
     out = per.select("product_id", "product_name", margin.alias("profit_margin"))
     ranked = dense_rank_global(out, ["profit_margin"], [F.col("profit_margin").desc_nulls_first()], "profit_rank")
@@ -136,7 +138,8 @@ g AS (SELECT p.product_id, p.product_name, sum(l.amt - CAST(l.quantity AS DECIMA
              sum(l.amt) AS rev
       FROM l JOIN products p ON p.product_id = l.product_id GROUP BY 1, 2),
 m AS (SELECT product_id, product_name,
-             CASE WHEN rev <> 0 THEN 100.0 * CAST(profit AS DOUBLE) / CAST(rev AS DOUBLE) END AS profit_margin
+             CASE WHEN rev <> 0 THEN CAST(CAST(profit * 100 AS HUGEINT) AS DOUBLE) / CAST(CAST(rev * 100 AS HUGEINT) AS DOUBLE)
+                                     * CAST(100 AS DOUBLE) END AS profit_margin
       FROM g)
 SELECT product_id, product_name, profit_margin,
        CAST(dense_rank() OVER (ORDER BY profit_margin DESC NULLS FIRST) AS BIGINT) AS profit_rank
@@ -235,6 +238,19 @@ def product_names(spark: SparkSession, path: str) -> DataFrame:
 PRODUCT_NAMES_SQL = "SELECT product_id, product_name FROM products"
 
 
+def average_product_price(spark: SparkSession, path: str) -> DataFrame:
+    """Mean list price of the catalogue, rounded half up; products without a price are left out."""
+    priced = load(spark, path).products.where(F.col("price").isNotNull())
+    total = priced.agg(F.sum("price").alias("total"), F.count("*").alias("products"))
+    return total.select(ratio_half_up("total", "products", den_scale=0).alias("avg_price"))
+
+
+AVERAGE_PRODUCT_PRICE_SQL = """
+WITH s AS (SELECT CAST(sum(price) * 100 AS HUGEINT) AS cents, count(price) AS n FROM products)
+SELECT CAST(CAST(CASE WHEN n > 0 THEN (2 * cents + n) // (2 * n) END AS DECIMAL(36,0)) / 100 AS DECIMAL(38,2)) AS avg_price FROM s
+"""
+
+
 def products_above_price(spark: SparkSession, path: str, price: float = 100) -> DataFrame:
     """Products whose list price is strictly above ``price``; the filter reaches the Parquet scan."""
     products = load(spark, path).products

@@ -62,7 +62,7 @@ def export_ranked_outline(spark: SparkSession, path: str, out: str | None = None
     lines = outline_lines(report)
     lines.write.parquet(os.path.join(run, "lines"))
     stored = spark.read.parquet(os.path.join(run, "lines"))
-    write_csv(stored.orderBy("line_no").select("state", "customer_name", "rank_text"), os.path.join(run, "outline"))
+    write_csv(stored, os.path.join(run, "outline"), order="line_no")
     return stored
 
 

@@ -27,6 +27,11 @@ def load_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     )
 
 
-def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
-    """Write ``df`` as one CSV file (for small, ordered exports such as outlines)."""
-    df.coalesce(1).write.option("header", header).option("emptyValue", "").mode("errorifexists").csv(path)
+def write_csv(df: DataFrame, path: str, order: str, header: bool = False) -> None:
+    """Write ``df`` without its ``order`` column as one CSV file in that order, text unchanged.
+
+    For small exports such as outlines: one task sorts and writes all lines.
+    """
+    lines = df.coalesce(1).sortWithinPartitions(order).drop(order)
+    lines.write.options(header=header, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).mode(
+        "errorifexists").csv(path)

@@ -4,8 +4,8 @@ The request feed is read with Structured Streaming; every micro-batch is
 posted by ``foreachBatch`` with the same decision as the batch job, against:
 
 * the order and line ids taken by the stored history and by every request of
-  earlier micro-batches (the earliest request owns a key), read through a
-  filter on the id ranges the micro-batch touches;
+  earlier micro-batches (the earliest request owns a key), reduced to the ids
+  that the micro-batch holds;
 * the per-product stock left by the previous micro-batch, a versioned state
   table (``state/batch_id=k``) with one row per product.
 
@@ -20,7 +20,6 @@ returns: nothing restocks.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,59 +46,24 @@ def _versions(spark: SparkSession, folder: str, before: int) -> DataFrame | None
     """All stored micro-batch outputs under ``folder`` with batch_id < ``before``, or None."""
     try:
         df = spark.read.parquet(folder)
-    except AnalysisException:
+    except AnalysisException as error:
+        # A missing or still empty folder; anything else must not pass for "nothing posted yet".
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
     return df.where(F.col("batch_id") < before)
 
 
 # Id columns checked for reuse, with the stored table that already owns ids of that kind.
 ID_KINDS = {"order_id": "market_orders", "order_item_id": "order_items"}
-# Id ranges hold about this many stored ids each, and there are at most ID_RANGES of them.
-IDS_PER_RANGE = 50_000_000
-ID_RANGES = 4096
-# A micro-batch touching more ranges than this reads every range.
-MAX_FILTER_RANGES = 64
-
-
-class TakenIds:
-    """Finds which of a micro-batch's order and line ids are already owned.
-
-    Owned ids are the stored history's and those of earlier micro-batches'
-    requests. The history's id span is cut once per run into ranges of about
-    ``IDS_PER_RANGE`` ids. A micro-batch lists the distinct ranges its own ids
-    fall in (a bounded list of numbers reaches the driver) and reads the
-    history through a filter on those ranges. The filter is pushed into the
-    Parquet scan, so on a store built by ``plans.build``, whose order tables
-    are sorted by ``order_id`` within buckets, row groups outside the ranges
-    are skipped instead of read.
-    """
 
-    def __init__(self, t, posted: Callable[[int], DataFrame | None]):
-        self.t, self.posted = t, posted
-        self.width = {}
-        for column, table in ID_KINDS.items():
-            lo, hi, n = t.raw(table).agg(F.min(column), F.max(column), F.count(column)).first()
-            ranges = min(ID_RANGES, max(1, -(-n // IDS_PER_RANGE)))
-            self.width[column] = 1 if lo is None else max(1, (hi - lo) // ranges + 1)
-
-    def owned_before(self, requests: DataFrame, column: str, batch_id: int) -> DataFrame:
-        """Ids of kind ``column`` owned by the history or by micro-batches before ``batch_id``."""
-        width = self.width[column]
-        wanted = (
-            requests.select(F.floor(F.col(column) / F.lit(width)).cast("long").alias("range"))
-            .where(F.col("range").isNotNull()).distinct().limit(MAX_FILTER_RANGES + 1).collect()
-        )
-        owned = self.t.raw(ID_KINDS[column]).select(column)
-        posted = self.posted(batch_id)
-        if posted is not None:
-            owned = owned.unionByName(posted.select(column))
-        if len(wanted) <= MAX_FILTER_RANGES:
-            cond = F.lit(False)
-            for row in wanted:
-                low = row["range"] * width
-                cond = cond | ((F.col(column) >= F.lit(low)) & (F.col(column) < F.lit(low + width)))
-            owned = owned.where(cond)
-        return owned
+
+def owned_ids(t, posted: DataFrame | None, requests: DataFrame, column: str) -> DataFrame:
+    """Ids of kind ``column`` in ``requests`` that the history or earlier micro-batches own."""
+    owned = t.raw(ID_KINDS[column]).select(column)
+    if posted is not None:
+        owned = owned.unionByName(posted.select(column))
+    return owned.join(requests.select(column).distinct(), column, "left_semi")
 
 
 class StreamPosting:
@@ -111,7 +75,6 @@ class StreamPosting:
         self.t = t
         self.products = t.products
         self.opening = opening_stock(t.inventory, t.products)
-        self.ids = TakenIds(t, lambda batch_id: _versions(spark, self.folder("decisions"), batch_id))
 
     def folder(self, name: str) -> str:
         return os.path.join(self.run, name)
@@ -139,8 +102,8 @@ class StreamPosting:
         if posted is not None:
             requests = requests.join(posted.select("request_seq"), "request_seq", "left_anti")
         requests = requests.checkpoint(eager=True)
-        taken_o = self.ids.owned_before(requests, "order_id", batch_id)
-        taken_i = self.ids.owned_before(requests, "order_item_id", batch_id)
+        taken_o = owned_ids(t, posted, requests, "order_id")
+        taken_i = owned_ids(t, posted, requests, "order_item_id")
         stock = self.state_before(batch_id)
         decisions = decide_requests(
             requests, taken_o, taken_i, t.customers.select("customer_id"), t.sellers.select("seller_id"),

@@ -127,7 +127,9 @@ def is_store(spark: SparkSession, root: str) -> bool:
     """Whether ``root`` is a store written by ``plans.build`` (checked by listing, no job)."""
     try:
         spark.read.text(os.path.join(root, STORE_MARKER))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
     return True
 

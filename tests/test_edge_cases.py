@@ -144,3 +144,24 @@ def test_returns_ranked_by_units(spark, folder):
 def test_name_or_id_grouping(spark, folder):
     by_id = {r.customer_id: r.total_orders for r in customers.classify_customers(spark, folder, key="id").collect()}
     assert by_id[2] == 3 and by_id[3] == 1 and by_id[4] == 0
+
+
+def test_equal_margins_share_a_rank(spark, make_tables):
+    from souk.operators.products import average_product_price, product_profit_margin
+
+    folder = make_tables(
+        products=[(i, f"p{i}", Decimal("9.99"), Decimal("3.37"), 1) for i in range(1, 6)] + [(6, "free", None, None, 1), (7, "odd", Decimal("10.02"), None, 1)],
+        order_items=[(i, i, i, i, Decimal("9.99")) for i in range(1, 6)],
+    )
+    assert {r.profit_rank for r in product_profit_margin(spark, folder).collect()} == {1}
+    # (5 x 9.99 + 10.02) / 6 = 9.995, a half cent that rounds up.
+    assert average_product_price(spark, folder).first()[0] == Decimal("10.00")
+
+
+def test_outline_text_is_written_as_stored(spark, tmp_path):
+    from souk.sources.csv import write_csv
+
+    rows = [(2, "Texas ", " Ann "), (1, "Texas", "Bo"), (3, "", "Cy")]
+    write_csv(spark.createDataFrame(rows, "line int, state string, name string").repartition(3), str(tmp_path / "o"), order="line")
+    files = list((tmp_path / "o").glob("part-*"))
+    assert len(files) == 1 and files[0].read_text() == "Texas,Bo\nTexas , Ann \n,Cy\n"

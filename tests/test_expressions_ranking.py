@@ -80,3 +80,24 @@ def test_ntile_global_matches_sql_ntile(spark):
                 expect[r[0]] = b + 1
             pos += size
         assert {r.id: r.q for r in got.collect()} == expect
+
+
+def test_numbering_of_many_rows_matches_plain_windows(spark):
+    from pyspark.sql import Window
+
+    from souk.functions.ranking import rank_within_groups
+
+    rows = spark.range(0, 400_000, 1, 7).select(
+        "id", (F.xxhash64("id") % 50_000).alias("v"), (F.xxhash64("id", F.lit(1)) % 3).alias("g"), F.lit("kept").alias("extra"))
+    by_value, in_group = Window.orderBy("v", "id"), Window.partitionBy("g").orderBy("v")
+    cases = [
+        (row_number_global(rows, [F.col("v"), F.col("id")], "n"), F.row_number().over(by_value)),
+        (dense_rank_global(rows, ["v"], [F.col("v")], "n"), F.dense_rank().over(Window.orderBy("v"))),
+        (ntile_global(rows, [F.col("v"), F.col("id")], 7, "n"), F.ntile(7).over(by_value)),
+        (rank_within_groups(rows, ["g"], ["v"], [F.col("v")], "n"), F.rank().over(in_group)),
+        (rank_within_groups(rows, ["g"], ["v"], [F.col("v")], "n", dense=True), F.dense_rank().over(in_group)),
+    ]
+    for got, plain in cases:
+        expected = rows.select("id", plain.alias("m"))
+        assert got.count() == 400_000
+        assert got.join(expected, "id").where("n <> m or extra <> 'kept'").count() == 0

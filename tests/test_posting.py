@@ -174,22 +174,31 @@ def test_stream_matches_reference_on_split_feed(spark, data_root, tmp_path):
     assert_same(alerts, con, STREAM_LOW_STOCK_ALERTS_SQL)
 
 
-def test_owned_ids_read_through_range_filters(spark, make_tables, monkeypatch):
-    import souk.streaming.posting as streaming
+def test_owned_ids_are_those_of_the_micro_batch(spark, make_tables):
+    from souk.streaming.posting import owned_ids
     from souk.tables import load
 
-    history = [5, 17, 18, 250, 251, 999, 4000]
+    folder = make_tables(market_orders=[(i, DAY, 1, 1, "Completed") for i in (5, 17, 18, 250, 4000)])
+    requests = spark.createDataFrame([(17,), (17,), (252,), (99,), (None,)], "order_id long")
+    posted = spark.createDataFrame([(99,), (100,)], "order_id long")
+    assert {r.order_id for r in owned_ids(load(spark, folder), posted, requests, "order_id").collect()} == {17, 99}
+    assert {r.order_id for r in owned_ids(load(spark, folder), None, requests, "order_id").collect()} == {17}
+
+
+def test_posting_steps_store_what_they_return(spark, make_tables, tmp_path):
+    from souk.operators.posting import append_sales, decrement_inventory
+
     folder = make_tables(
-        market_orders=[(i, DAY, 1, 1, "Completed") for i in history],
-        order_items=[(i * 10, i, 1, 1, Decimal("1.00")) for i in history],
+        products=[(1, "Lamp", Decimal("2.50"), Decimal("1.00"), 1)],
+        inventory=[(1, 1, 5, 1, DAY), (2, 1, 3, 2, DAY)],
+        sale_requests=[(1, DAY, None, 70, 8, 9, 700, 1, 4), (2, DAY, None, 71, 8, 9, 701, 1, 4)],
     )
-    monkeypatch.setattr(streaming, "IDS_PER_RANGE", 2)  # many narrow ranges
-    ids = streaming.TakenIds(load(spark, folder), lambda batch_id: None)
-    requests = spark.createDataFrame([(17,), (252,), (4000,), (None,)], "order_id long")
-    owned = {r.order_id for r in ids.owned_before(requests, "order_id", 0).collect()}
-    width = ids.width["order_id"]
-    touched = {v // width for v in (17, 252, 4000)}
-    assert owned == {v for v in history if v // width in touched}
-    assert {17, 4000} <= owned
-    monkeypatch.setattr(streaming, "MAX_FILTER_RANGES", 1)  # too many ranges: every range is read
-    assert {r.order_id for r in ids.owned_before(requests, "order_id", 0).collect()} == set(history)
+    sales = append_sales(spark, folder, out=str(tmp_path / "sales"))
+    assert [(r.order_id, r.quantity, r.total_sale) for r in sales.collect()] == [(70, 4, Decimal("10.00"))]
+    read = lambda run, name: [tuple(r) for r in spark.read.parquet(str(tmp_path / run / f"{name}.parquet")).collect()]
+    assert read("sales", "market_orders") == [(70, DAY, 8, 9, None)]
+    assert read("sales", "order_items") == [(700, 70, 1, 4, Decimal("2.50"))]
+    decrement_inventory(spark, folder, out=str(tmp_path / "stock"))
+    assert sorted(read("stock", "inventory")) == [(1, 1, 1, 1, DAY), (2, 1, -1, 2, DAY)]
+    assert spark.read.parquet(f"{folder}/inventory.parquet").agg({"stock": "sum"}).first()[0] == 8
+    assert spark.read.parquet(f"{folder}/market_orders.parquet").count() == 0
