@@ -66,6 +66,10 @@ def test_lines_join_orders_with_one_shuffle_per_side(spark, folder):
     assert plan.count("Exchange") == 2
 
 
-def test_global_rank_is_range_partitioned(spark, folder):
-    plan = plan_of(customers.customer_lifetime_value(spark, folder))
-    assert "rangepartitioning" in plan
+def test_global_rank_is_range_partitioned(spark, folder, monkeypatch):
+    from souk.functions import ranking
+
+    stored, materialize = [], ranking.materialize
+    monkeypatch.setattr(ranking, "materialize", lambda df: stored.append(plan_of(df)) or materialize(df))
+    customers.customer_lifetime_value(spark, folder)
+    assert any("rangepartitioning" in plan for plan in stored)
