@@ -31,6 +31,15 @@ def store(rows: DataFrame, job: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def without(rows: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is not in ``dropped``.
+
+    What is dropped grows with the corpus, so it is never broadcast: the plan is
+    the same at every size.
+    """
+    return rows.join(dropped.hint("merge"), key, "left_anti")
+
+
 def map_texts(rows: DataFrame, text: str, fields: list[StructField],
               make: Callable[[], Callable[[list[str]], list[tuple]]]) -> DataFrame:
     """Replace column ``text`` by ``fields`` computed from each whole text; other columns stay.

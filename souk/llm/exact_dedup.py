@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.llm.common import read, store
+from souk.llm.common import read, store, without
 
 
 def normalised(text: Column) -> Column:
@@ -58,16 +58,14 @@ def exact_duplicates(documents: DataFrame, salts: int = 16, id: str = "doc_id",
 
 def without_copies(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without repeated texts, all columns of the row that stays unchanged."""
-    decided = exact_duplicates(documents, id=id, text=text).groupBy(F.col(id).alias("keyed_id"), "text_sha256").agg(
-        F.max("kept").alias("kept"), F.count("*").alias("copies"))
-    # Most texts occur once and need no decision.
-    decided = store(decided.where("not kept or copies > 1"), "copies")
-    keyed = documents.select(
-        F.struct("*").alias("row"), F.col(id).alias("id"), F.sha2(normalised(F.col(text)), 256).alias("sha"))
-    same = F.col("id").eqNullSafe(F.col("keyed_id")) & (F.col("sha") == F.col("text_sha256"))
-    single = keyed.join(decided, same, "left_anti")
-    repeated = keyed.join(decided.where("kept"), same, "left_semi").dropDuplicates(["id", "sha"])
-    return single.union(repeated).select("row.*")
+    decided = exact_duplicates(documents, id=id, text=text)
+    dropped = decided.groupBy(F.struct(F.col(id).alias("id"), F.col("text_sha256").alias("sha")).alias("key")).agg(
+        F.max("kept").alias("kept")).where("not kept")
+    rows = documents.select(
+        F.struct("*").alias("row"),
+        F.struct(F.col(id).alias("id"), F.sha2(normalised(F.col(text)), 256).alias("sha")).alias("key"))
+    # Rows that repeat both id and text leave one; the same shuffle serves the join.
+    return without(rows.dropDuplicates(["key"]), store(dropped, "copies"), "key").select("row.*")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

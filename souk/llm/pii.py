@@ -177,7 +177,8 @@ def redact(documents: DataFrame, text: str = "text") -> DataFrame:
     rows = documents.select(F.struct("*").alias("row"), F.sha2(F.coalesce(F.col(text), F.lit("")), 256).alias("text_key"))
     old = F.col("row")[text]
     new = F.when(F.col("spans").isNull(), old).otherwise(replaced(old, F.col("spans"))).alias(text)
-    return rows.join(spans, "text_key", "left").select(*[new if c == text else F.col("row")[c].alias(c) for c in documents.columns])
+    # The spans grow with the corpus: joined by a shuffle at every size.
+    return rows.join(spans.hint("merge"), "text_key", "left").select(*[new if c == text else F.col("row")[c].alias(c) for c in documents.columns])
 
 
 def _without(text: str | None, spans: str | None) -> str | None:

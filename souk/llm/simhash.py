@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from souk.llm.common import map_texts, read, store, whole_groups
+from souk.llm.common import map_texts, read, store, whole_groups, without
 from souk.llm.components import connected_components
 
 BITS = 64
@@ -175,9 +175,9 @@ def without_near_duplicates(documents: DataFrame, id: str = "doc_id", text: str
     Rows without an id always stay: nothing names them.
     """
     groups = near_duplicates(documents, id=id, text=text)
-    dropped = groups.groupBy(F.col(id).alias("dropped")).agg(F.min(F.col("component_id") != F.col(id)).alias("always")).where("always")
+    dropped = groups.groupBy(F.col(id).alias("id")).agg(F.min(F.col("component_id") != F.col(id)).alias("always")).where("always")
     rows = documents.select(F.struct("*").alias("row"), F.col(id).alias("id"))
-    return rows.join(store(dropped, "near-duplicates"), F.col("id") == F.col("dropped"), "left_anti").select("row.*")
+    return without(rows, store(dropped, "near-duplicates"), "id").select("row.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
