@@ -13,7 +13,7 @@ def scan_table(spark: SparkSession, path: str, table: str = "market_orders") ->
     """Every row and column of one table, whole-row copies once, nothing filtered."""
     if table not in SCHEMAS:
         raise ValueError(f"unknown table {table!r}")
-    return load(spark, path).table(table)
+    return load(spark, path).table(table, by_order=False)
 
 
 SCAN_TABLE_SQL = "SELECT DISTINCT * FROM market_orders"
@@ -35,7 +35,7 @@ def shipments_by_return(spark: SparkSession, path: str, returned: bool = True) -
     """Distinct shipments with a return date (``returned``) or without one."""
     cond = F.col("return_date").isNotNull() if returned else F.col("return_date").isNull()
     t = load(spark, path)
-    return t.table("shipments", *[f.name for f in SCHEMAS["shipments"].fields[1:]], where=cond)
+    return t.table("shipments", *[f.name for f in SCHEMAS["shipments"].fields[1:]], where=cond, by_order=False)
 
 
 SHIPMENTS_BY_RETURN_SQL = "SELECT DISTINCT * FROM shipments WHERE return_date IS NOT NULL"

@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.tables import load
@@ -47,6 +47,19 @@ def weekly_demand(spark: SparkSession, path: str, as_of: dt.date, history_weeks:
     return joined.groupBy("product_id", week.alias("week")).agg(F.sum("quantity").alias("units"))
 
 
+def demand_level(history_weeks: int, smoothing: float) -> Column:
+    """Weekly demand of a product over its weekly rows, recent weeks weighing more."""
+    weights = F.array(*[F.lit(w) for w in ewma_weights(history_weeks, smoothing)])
+    return F.sum(F.element_at(weights, F.col("week") + 1) * F.col("units"))
+
+
+def demand_spread(history_weeks: int) -> Column:
+    """Standard deviation of a product's weekly demand; weeks without a row are zero."""
+    mean = F.sum("units").cast("double") / history_weeks
+    squares = F.sum(F.col("units").cast("double") * F.col("units")) / history_weeks
+    return F.sqrt(F.greatest(squares - mean * mean, F.lit(0.0)))
+
+
 def demand_forecast_for_restock(spark: SparkSession, path: str, as_of: str = "2024-12-31", history_weeks: int = 12,
                                 horizon_weeks: int = 4, smoothing: float = 0.3,
                                 service_z: float = 1.65) -> DataFrame:
@@ -56,14 +69,8 @@ def demand_forecast_for_restock(spark: SparkSession, path: str, as_of: str = "20
     about 95%): safety stock = z x weekly spread x sqrt(horizon).
     """
     day = dt.date.fromisoformat(str(as_of))
-    weights = ewma_weights(history_weeks, smoothing)
-    weight_of = F.element_at(F.array(*[F.lit(w) for w in weights]), F.col("week") + 1)
-    weekly = weekly_demand(spark, path, day, history_weeks)
-    stats = weekly.groupBy("product_id").agg(
-        F.sum(weight_of * F.col("units")).alias("level"),
-        F.sum("units").alias("units"),
-        F.sum(F.col("units").cast("double") * F.col("units")).alias("units_sq"),
-    )
+    stats = weekly_demand(spark, path, day, history_weeks).groupBy("product_id").agg(
+        demand_level(history_weeks, smoothing).alias("level"), demand_spread(history_weeks).alias("spread"))
     t = load(spark, path)
     stock = t.inventory.where(F.col("stock").isNotNull()).groupBy("product_id").agg(
         F.sum(F.greatest(F.col("stock"), F.lit(0))).alias("on_hand")
@@ -71,11 +78,8 @@ def demand_forecast_for_restock(spark: SparkSession, path: str, as_of: str = "20
     joined = t.products.select("product_id", "product_name").join(stats, "product_id", "left").join(
         stock, "product_id", "left"
     )
-    h = float(history_weeks)
     level = F.coalesce(F.col("level"), F.lit(0.0))
-    mean = F.coalesce(F.col("units"), F.lit(0)).cast("double") / h
-    variance = F.coalesce(F.col("units_sq"), F.lit(0.0)) / h - mean * mean
-    spread = F.sqrt(F.greatest(variance, F.lit(0.0)))
+    spread = F.coalesce(F.col("spread"), F.lit(0.0))
     on_hand = F.coalesce(F.col("on_hand"), F.lit(0)).cast("bigint")
     forecast = level * horizon_weeks
     safety = F.lit(service_z * math.sqrt(horizon_weeks)) * spread
@@ -90,3 +94,32 @@ def demand_forecast_for_restock(spark: SparkSession, path: str, as_of: str = "20
         safety.alias("safety_stock"), on_hand.alias("stock_on_hand"), cover.alias("weeks_of_cover"),
         need.alias("reorder_quantity"), restock_by.alias("restock_by"),
     )
+
+
+def restock_forecast_accuracy(spark: SparkSession, path: str, cutoff: str = "2024-12-03", weeks: int = 4,
+                              smoothing: tuple[float, ...] = (0.2, 0.5, 0.8), history_weeks: int = 12,
+                              service_z: float = 1.65) -> DataFrame:
+    """The restocking forecast made at ``cutoff``, beside the units ordered in the ``weeks`` after it.
+
+    One row per smoothing value and catalogue product. ``short_units`` is what
+    the forecast with its safety stock would not have covered. All smoothing
+    values are taken from one pass over the history.
+    """
+    day = dt.date.fromisoformat(str(cutoff))
+    stats = weekly_demand(spark, path, day, history_weeks).groupBy("product_id").agg(
+        F.array(*[F.struct(F.lit(s).cast("decimal(2,1)").alias("smoothing"), demand_level(history_weeks, s).alias("level"))
+                  for s in smoothing]).alias("levels"),
+        demand_spread(history_weeks).alias("spread"))
+    t = load(spark, path)
+    after = F.col("order_date").between(F.lit(day + dt.timedelta(days=1)), F.lit(day + dt.timedelta(days=7 * weeks)))
+    actual = t.lines("order_id", "product_id", "quantity", amount=False).join(t.orders(where=after).select("order_id"), "order_id").groupBy(
+        "product_id").agg(F.sum("quantity").alias("units"))
+    none = F.array(*[F.struct(F.lit(s).cast("decimal(2,1)").alias("smoothing"), F.lit(0.0).alias("level")) for s in smoothing])
+    rows = t.products.select("product_id").join(stats, "product_id", "left").join(actual, "product_id", "left").select(
+        "product_id", F.coalesce("units", F.lit(0)).alias("actual_units"),
+        (F.coalesce("spread", F.lit(0.0)) * service_z * math.sqrt(weeks)).alias("safety"), F.explode(F.coalesce("levels", none)).alias("l"))
+    forecast = F.col("l.level") * weeks
+    target = forecast + F.col("safety")
+    return rows.select(
+        "l.smoothing", "product_id", "actual_units", forecast.alias("forecast_units"), target.alias("stock_target"),
+        (forecast - F.col("actual_units")).alias("error_units"), F.greatest(F.col("actual_units") - target, F.lit(0.0)).alias("short_units"))

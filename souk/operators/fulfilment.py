@@ -395,10 +395,58 @@ def next_day_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Distinct shipments delivered exactly one calendar day after shipping."""
     t = load(spark, path)
     where = F.datediff("delivery_date", "shipping_date") == 1
-    return t.shipments("order_id", "shipping_date", "delivery_date", where=where)
+    return t.shipments("order_id", "shipping_date", "delivery_date", where=where, by_order=False)
 
 
 NEXT_DAY_DELIVERIES_SQL = """
 SELECT DISTINCT shipping_id, order_id, shipping_date, delivery_date FROM shipments
 WHERE delivery_date - shipping_date = 1
 """
+
+
+def _same(column: str, value: str) -> F.Column:
+    """Whether a status is ``value``, ignoring case and outer blanks; NULL is not."""
+    return F.coalesce(F.lower(F.trim(column)) == value.lower(), F.lit(False))
+
+
+def reconcile_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Orders whose payments and shipments disagree, one row per order and issue, with the order's amount.
+
+    Payments, shipments and lines are folded per order before they are joined,
+    so several of them never multiply an order.
+    """
+    t = load(spark, path)
+    known = F.col("order_id").isNotNull()
+    paid = t.payments("order_id", "payment_status", where=known).groupBy("order_id").agg(
+        F.count_if(_same("payment_status", "Payment Successed")).alias("paid"),
+        F.count_if(_same("payment_status", "Refunded")).alias("refunded"))
+    shipped = t.shipments("order_id", where=known).groupBy("order_id").agg(F.count("*").alias("shipped"))
+    amounts = t.lines("order_id", where=known).groupBy("order_id").agg(F.sum("total_sale").alias("amount"))
+    orders = t.orders("order_status").join(paid, "order_id", "left").join(shipped, "order_id", "left")
+    paid, refunded, shipped = (F.coalesce(c, F.lit(0)) > 0 for c in ("paid", "refunded", "shipped"))
+    issues = {
+        "cancelled_not_refunded": _same("order_status", "Cancelled") & paid & ~refunded,
+        "returned_not_refunded": _same("order_status", "Returned") & paid & ~refunded,
+        "shipped_not_paid": shipped & ~paid & ~refunded,
+        "completed_not_shipped": _same("order_status", "Completed") & ~shipped,
+        "paid_twice": (F.coalesce("paid", F.lit(0)) > 1) & ~refunded,
+    }
+    found = orders.select("order_id", F.explode(F.array_compact(F.array(
+        *[F.when(holds, issue) for issue, holds in issues.items()]))).alias("issue"))
+    return found.join(amounts, "order_id", "left").select("order_id", "issue", money("amount").alias("order_amount"))
+
+
+RECONCILE_ORDERS_SQL = f"""
+WITH {DISTINCT_FACTS},
+s AS (SELECT order_id, lower(trim(order_status)) AS status,
+             (SELECT count(*) FROM pay WHERE pay.order_id = o.order_id AND lower(trim(payment_status)) = 'payment successed') AS paid,
+             (SELECT count(*) FROM pay WHERE pay.order_id = o.order_id AND lower(trim(payment_status)) = 'refunded') AS refunded,
+             (SELECT count(*) FROM sh WHERE sh.order_id = o.order_id) AS shipped,
+             (SELECT sum(amt) FROM l WHERE l.order_id = o.order_id) AS amt FROM o)
+SELECT order_id, issue, CAST(amt AS DECIMAL(38,2)) AS order_amount FROM (
+  SELECT *, 'cancelled_not_refunded' AS issue FROM s WHERE status = 'cancelled' AND paid > 0 AND refunded = 0
+  UNION ALL SELECT *, 'returned_not_refunded' FROM s WHERE status = 'returned' AND paid > 0 AND refunded = 0
+  UNION ALL SELECT *, 'shipped_not_paid' FROM s WHERE shipped > 0 AND paid = 0 AND refunded = 0
+  UNION ALL SELECT *, 'completed_not_shipped' FROM s WHERE status = 'completed' AND shipped = 0
+  UNION ALL SELECT *, 'paid_twice' FROM s WHERE paid > 1 AND refunded = 0)
+"""

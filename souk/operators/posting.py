@@ -312,7 +312,7 @@ def decide_requests(requests: DataFrame, taken_order_ids: DataFrame, taken_item_
       remaining requests against ``opening`` (product_id, opening).
 
     Returns one row per request with the outcome columns and what the appended
-    rows need: request_date, customer_id, seller_id, order_item_id, price,
+    rows need: request_date, received_at, customer_id, seller_id, order_item_id, price,
     stock_before, status, total_sale, message.
     """
     owner_o = requests.groupBy("order_id").agg(F.min("request_seq").alias("_owner_o"))
@@ -351,7 +351,7 @@ def decide_requests(requests: DataFrame, taken_order_ids: DataFrame, taken_item_
         "request_seq", "order_id", "product_id", "product_name", "quantity", "status",
         F.when(F.col("status") == "accepted", line_amount("quantity", "price")).alias("total_sale"),
         notice(F.col("status"), F.col("product_name")).alias("message"),
-        "request_date", "customer_id", "seller_id", "order_item_id", "price", "stock_before",
+        "request_date", "received_at", "customer_id", "seller_id", "order_item_id", "price", "stock_before",
     )
 
 

@@ -128,26 +128,27 @@ class StreamPosting:
 
 
 def run_posting_stream(spark: SparkSession, path: str, run: str, source: str | None = None,
-                       max_files_per_trigger: int | None = None, below: int = 10) -> StreamPosting:
-    """Stream the request feed through the posting step until all available input is posted.
+                       max_files_per_trigger: int | None = None, below: int = 10,
+                       step: type[StreamPosting] = StreamPosting) -> StreamPosting:
+    """Stream the request feed through the posting ``step`` until all available input is posted.
 
     ``source`` is the feed location (a folder or a glob of files); by default
     the landed ``sale_requests`` table under ``path``. Calling this again with
     the same ``run`` resumes from its checkpoint.
     """
-    step = StreamPosting(spark, path, run, below)
+    post = step(spark, path, run, below)
     reader = spark.readStream.schema(SCHEMAS["sale_requests"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source or os.path.join(path, "sale_requests*.parquet"))
     query = (
-        stream.writeStream.foreachBatch(step)
+        stream.writeStream.foreachBatch(post)
         .option("checkpointLocation", os.path.join(run, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return step
+    return post
 
 
 def stream_outcomes(spark: SparkSession, run: str) -> DataFrame:

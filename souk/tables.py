@@ -55,9 +55,12 @@ class RetailTables:
             return self.spark.table(name)
         return read_table(self.spark, self.root, name)
 
-    def table(self, name: str, *columns: str, where: Column | None = None) -> DataFrame:
+    def table(self, name: str, *columns: str, where: Column | None = None, by_order: bool = True) -> DataFrame:
         """The table with whole-row copies counted once, optionally filtered and projected.
 
+        ``by_order=False`` is for reports that join nothing on ``order_id``: rows
+        without one then spread over all tasks instead of meeting in one.
+
         ``where`` is applied before copies are removed: copies are identical, so
         the result is the same, and the filter still reaches the Parquet scan.
         """
@@ -70,7 +73,7 @@ class RetailTables:
             df = df.select(*cols)
         if self.deduplicate and name in FACT_TABLES:
             key = PRIMARY_KEYS[name]
-            if name in ORDER_CHILDREN and "order_id" in df.columns:
+            if by_order and name in ORDER_CHILDREN and "order_id" in df.columns:
                 # One shuffle by order_id serves both the dedup and the order join.
                 df = df.repartition("order_id").dropDuplicates(["order_id", key])
             else:
@@ -101,14 +104,14 @@ class RetailTables:
     def orders(self, *columns: str, where: Column | None = None) -> DataFrame:
         return self.table("market_orders", *columns, where=where)
 
-    def lines(self, *columns: str, amount: bool = True, where: Column | None = None) -> DataFrame:
+    def lines(self, *columns: str, amount: bool = True, where: Column | None = None, by_order: bool = True) -> DataFrame:
         """Distinct order lines, with ``total_sale`` = quantity x unit price when ``amount``."""
         cols = list(columns) if columns else ["order_id", "product_id", "quantity", "price_per_unit"]
         if amount:
             for c in ("quantity", "price_per_unit"):
                 if c not in cols:
                     cols.append(c)
-        df = self.table("order_items", *cols, where=where)
+        df = self.table("order_items", *cols, where=where, by_order=by_order)
         if amount:
             df = df.withColumn("total_sale", line_amount(F.col("quantity"), F.col("price_per_unit")))
         return df
@@ -116,8 +119,8 @@ class RetailTables:
     def payments(self, *columns: str, where: Column | None = None) -> DataFrame:
         return self.table("payments", *columns, where=where)
 
-    def shipments(self, *columns: str, where: Column | None = None) -> DataFrame:
-        return self.table("shipments", *columns, where=where)
+    def shipments(self, *columns: str, where: Column | None = None, by_order: bool = True) -> DataFrame:
+        return self.table("shipments", *columns, where=where, by_order=by_order)
 
     def sale_requests(self, *columns: str, where: Column | None = None) -> DataFrame:
         return self.table("sale_requests", *columns, where=where)

@@ -11,9 +11,9 @@ import os
 import pytest
 
 from compare import assert_same, duck_connection
-from souk.operators import customers, explore, fulfilment, integrity, posting, products, sellers
+from souk.operators import baskets, customers, explore, fulfilment, integrity, posting, products, retention, sellers
 
-MODULES = [customers, sellers, products, fulfilment, explore, integrity, posting]
+MODULES = [customers, sellers, products, fulfilment, explore, integrity, posting, baskets, retention]
 
 PAIRS = sorted(
     (module.__name__.rsplit(".", 1)[1], name)
