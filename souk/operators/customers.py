@@ -20,6 +20,10 @@ from souk.operators.common import DISTINCT_FACTS, order_lines, sql_name, sql_rat
 from souk.tables import load
 
 
+# Parts that a customer's orders are split into where each of them meets a figure of the customer.
+CUSTOMER_PARTS = 16
+
+
 def _customer_totals(spark: SparkSession, path: str, grain: str = "line") -> DataFrame:
     """Per customer id: joined line count (or distinct orders with lines, for ``grain="order"``)
     and summed line amount (NULL if none defined).
@@ -466,12 +470,16 @@ def order_vs_customer_average(spark: SparkSession, path: str) -> DataFrame:
 
     The mean is an aggregate per customer joined back (not a window over the
     customer), so partial aggregation absorbs a customer with very many orders.
+    Each mean is given to every part of the customer's orders: no task gets all
+    orders of one customer.
     """
     orders = _order_amounts(spark, path).where(F.col("customer_id").isNotNull())
     averages = orders.groupBy("customer_id").agg(
         (F.sum("order_amount").cast("double") / F.count("order_amount")).alias("customer_average")
     )
-    joined = orders.join(averages, "customer_id")
+    joined = orders.withColumn("part", F.pmod(F.xxhash64("order_id"), F.lit(CUSTOMER_PARTS))).join(
+        averages.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(CUSTOMER_PARTS - 1)).cast("array<bigint>"))),
+        ["customer_id", "part"])
     return joined.select(
         "customer_id", "order_id", "order_amount", "customer_average",
         (F.col("order_amount").cast("double") - F.col("customer_average")).alias("difference"),

@@ -87,12 +87,11 @@ FROM g, a
 def least_selling_category_by_state(spark: SparkSession, path: str) -> DataFrame:
     """In each customer state, the category name(s) with the lowest revenue, ties kept."""
     t = load(spark, path)
-    per_pair = order_lines(t, "customer_id").groupBy("customer_id", "product_id").agg(
-        F.sum("total_sale").alias("revenue")
-    )
+    # A customer buys in few categories: folding by category leaves far fewer rows than by product.
+    per_pair = order_lines(t, "customer_id").join(t.products.select("product_id", "category_id"), "product_id").groupBy(
+        "customer_id", "category_id").agg(F.sum("total_sale").alias("revenue"))
     named = (
         per_pair.join(t.customers.select("customer_id", "state"), "customer_id")
-        .join(t.products.select("product_id", "category_id"), "product_id")
         .join(t.categories, "category_id")
         .groupBy("state", "category_name").agg(money(F.sum("revenue")).alias("total_sale"))
     )

@@ -6,6 +6,7 @@ Outputs under one run folder:
 * ``quarantine/<table>``: rows whose key is NULL, whose key repeats with
   differing content, or whose reference is an orphan, as landed;
 * ``clean/<table>``: every other row, whole-row copies once;
+* ``conflicts/<table>``: keys that repeat with differing content;
 * ``_COMPLETE`` last.
 """
 
@@ -23,49 +24,45 @@ from souk.session import fresh_run_folder
 from souk.tables import load
 
 
-def conflicting_keys(raw: DataFrame, key: str) -> DataFrame:
-    """Key values carried by rows that are not all copies of one another (column ``_conflict``).
-
-    Only the key column is shuffled to find keys on two or more rows (a
-    partial aggregation); whole rows are compared only for those keys, where
-    map-side combining folds the copies before the distinct-row shuffle.
-    """
-    repeated = raw.select(key).where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
-    candidates = raw.join(repeated.select(key), key, "left_semi")
-    versions = candidates.distinct().groupBy(key).count().where(F.col("count") > 1)
-    return versions.select(key, F.lit(True).alias("_conflict"))
+def violating(violations: DataFrame, table: str, check: str, column: str) -> DataFrame:
+    """The reported values of one check on one column, each once, under the column's name."""
+    return violations.where((F.col("table_name") == table) & (F.col("check") == check) & (F.col("column_name") == column)).select(
+        F.col("value").cast("bigint").alias(column)).where(F.col(column).isNotNull())
 
 
-def flag_bad_rows(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The landed rows of ``table`` with a boolean ``_bad`` column marking rows to quarantine."""
-    t = load(spark, path)
-    key = PRIMARY_KEYS[table]
-    raw = t.raw(table)
-    flagged = raw.join(conflicting_keys(raw, key), key, "left")
-    bad = F.col(key).isNull() | F.col("_conflict").isNotNull()
-    for child, column, parent in FOREIGN_KEYS:
-        if child != table:
-            continue
-        parent_keys = t.raw(parent).select(F.col(PRIMARY_KEYS[parent]).alias(column)).distinct()
-        marker = f"_known_{column}"
-        flagged = flagged.join(parent_keys.withColumn(marker, F.lit(True)), column, "left")
-        bad = bad | (F.col(column).isNotNull() & F.col(marker).isNull())
-    columns = raw.columns
-    return flagged.select(*columns, bad.alias("_bad"))
+def conflicting_keys(raw: DataFrame, repeated: DataFrame, key: str) -> DataFrame:
+    """Those of the ``repeated`` keys whose rows are not all copies of one another."""
+    versions = raw.join(repeated, key, "left_semi").distinct().groupBy(key).count()
+    return versions.where(F.col("count") > 1).select(key)
 
 
 def validate_retail_tables(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """Report every violation, write quarantined and clean tables, and return the report."""
+    """Report every violation, write quarantined and clean tables, and return the report.
+
+    Rows are set aside by the stored report: only the few offending values are
+    joined, never the parent tables, and Spark can split a hot value's rows.
+    """
     run = out or fresh_run_folder(spark, "validate_retail_tables")
     violation_report(spark, path).write.parquet(os.path.join(run, "violations"))
+    violations = spark.read.parquet(os.path.join(run, "violations"))
+    t = load(spark, path)
     for table in RETAIL_TABLES:
-        flagged = flag_bad_rows(spark, path, table)
-        flagged.where(F.col("_bad")).drop("_bad").write.parquet(os.path.join(run, "quarantine", table))
+        key, raw = PRIMARY_KEYS[table], t.raw(table)
+        conflicts = os.path.join(run, "conflicts", table)
+        conflicting_keys(raw, violating(violations, table, "primary_key", key), key).write.parquet(conflicts)
+        offending = [spark.read.schema(raw.select(key).schema).parquet(conflicts)] + [
+            violating(violations, table, "foreign_key", column) for child, column, _ in FOREIGN_KEYS if child == table]
+        clean, flagged, bad = raw.where(F.col(key).isNotNull()), raw, F.col(key).isNull()
+        for i, values in enumerate(offending):
+            column, mark = values.columns[0], f"_bad_{i}"
+            clean = clean.join(values, column, "left_anti")
+            flagged = flagged.join(values.withColumn(mark, F.lit(True)), column, "left")
+            bad = bad | F.col(mark).isNotNull()
+        flagged.where(bad).select(*raw.columns).write.parquet(os.path.join(run, "quarantine", table))
         # Rows kept share a key only when they are copies, so one row per key is the distinct set.
-        clean = flagged.where(~F.col("_bad")).drop("_bad").dropDuplicates([PRIMARY_KEYS[table]])
-        clean.write.parquet(os.path.join(run, "clean", table))
+        clean.select(*raw.columns).dropDuplicates([key]).write.parquet(os.path.join(run, "clean", table))
     mark_complete(spark, run)
-    return spark.read.parquet(os.path.join(run, "violations"))
+    return violations
 
 
 # The report part of the job, as reference SQL over the landed tables.

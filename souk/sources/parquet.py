@@ -19,6 +19,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
     The schema is given to the reader, so Spark never infers types; a Parquet
     column whose physical type does not fit the declared one fails the scan.
+    Spark would fill a declared column that the files lack with NULL; that fails
+    here instead.
     Filters and projections on the result reach the Parquet scan.
     """
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    path = table_path(root, name)
+    missing = set(SCHEMAS[name].names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

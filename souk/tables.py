@@ -40,19 +40,20 @@ class RetailTables:
 
     ``deduplicate`` removes whole-row copies from the fact tables; it is off
     for a store built by ``plans.build``, whose tables hold each row once.
-    In a store, a table registered in the session catalog at the same
-    location is read through the catalog, so its buckets by ``order_id`` let
+    A store's tables that the session catalog has in ``database`` at the same
+    location are read through the catalog, so their buckets by ``order_id`` let
     joins between order tables run without a shuffle.
     """
 
     spark: SparkSession
     root: str
     deduplicate: bool = True
+    database: str | None = None
 
     def raw(self, name: str) -> DataFrame:
         """The table exactly as stored, copies included."""
-        if not self.deduplicate and registered_at(self.spark, name, table_path(self.root, name)):
-            return self.spark.table(name)
+        if self.database and registered_at(self.spark, f"{self.database}.{name}", table_path(self.root, name)):
+            return self.spark.table(f"{self.database}.{name}")
         return read_table(self.spark, self.root, name)
 
     def table(self, name: str, *columns: str, where: Column | None = None, by_order: bool = True) -> DataFrame:
@@ -126,22 +127,22 @@ class RetailTables:
         return self.table("sale_requests", *columns, where=where)
 
 
-def is_store(spark: SparkSession, root: str) -> bool:
-    """Whether ``root`` is a store written by ``plans.build`` (checked by listing, no job)."""
+def store_database(spark: SparkSession, root: str) -> str | None:
+    """The database that a store written by ``plans.build`` was registered in; None for a landed folder."""
     try:
-        spark.read.text(os.path.join(root, STORE_MARKER))
+        marker = spark.read.text(os.path.join(root, STORE_MARKER))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return False
-    return True
+        return None
+    return marker.first()[0]
 
 
 def registered_at(spark: SparkSession, name: str, location: str) -> bool:
     """Whether the session catalog has table ``name`` stored at ``location`` (catalog metadata only)."""
     if not spark.catalog.tableExists(name):
         return False
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED `{name}`").where("col_name = 'Location'").collect()
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
     return bool(rows) and rows[0]["data_type"].rstrip("/").endswith(location.rstrip("/").split(":", 1)[-1])
 
 
@@ -150,7 +151,6 @@ def load(spark: SparkSession, root: str, deduplicate: bool | None = None) -> Ret
 
     Copies are removed unless ``root`` is a store (or ``deduplicate`` says otherwise).
     """
-    if deduplicate is None:
-        deduplicate = not is_store(spark, root)
-    return RetailTables(spark, root, deduplicate)
+    database = store_database(spark, root)
+    return RetailTables(spark, root, database is None if deduplicate is None else deduplicate, database)
 

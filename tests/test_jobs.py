@@ -35,13 +35,13 @@ def test_build_stores_once_registers_and_buckets(spark, make_tables, tmp_path):
         market_orders=[(1, D(2024, 1, 1), 1, 1, "Completed")] * 2 + [(2, D(2024, 1, 2), 1, 1, "Completed")],
         order_items=[(10, 1, 1, 2, M("1.50"))] * 3 + [(11, 2, 1, None, M("2.00"))],
     )
-    lines = build_retail_tables(spark, folder, out=str(tmp_path / "store"), buckets=4)
+    lines = build_retail_tables(spark, folder, out=str(tmp_path / "store"), buckets=4, database="shop")
     got = {r.order_item_id: r.total_sale for r in lines.collect()}
     assert got == {10: M("3.00"), 11: None}
-    assert spark.table("market_orders").count() == 2
+    assert spark.table("shop.market_orders").count() == 2
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = spark.table("order_items").join(spark.table("market_orders"), "order_id")._jdf.queryExecution() \
+        plan = spark.table("shop.order_items").join(spark.table("shop.market_orders"), "order_id")._jdf.queryExecution() \
             .executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -190,12 +190,64 @@ def test_build_from_csv_and_fail_on_bad_values(spark, make_tables, tmp_path):
 
 def test_publish_never_replaces_a_published_date(spark, data_root, tmp_path):
     import pytest
-    from pyspark.errors import PySparkException
-    from py4j.protocol import Py4JJavaError
 
     folder = os.path.join(data_root, "sf0.001")
     out = str(tmp_path / "published")
     publish_insight_reports(spark, folder, out=out, report_date="2024-12-30")
-    with pytest.raises((PySparkException, Py4JJavaError)):
+    with pytest.raises(FileExistsError):
         publish_insight_reports(spark, folder, out=out, report_date="2024-12-30")
     assert publish_insight_reports(spark, folder, out=out, report_date="2024-12-31").count() == len(BUSINESS_REPORTS)
+
+
+def test_build_writes_one_file_per_bucket_and_replaces_nothing(spark, data_root, make_tables, tmp_path):
+    import glob
+
+    import pytest
+    from pyspark.errors import PySparkException
+
+    landed, store = os.path.join(data_root, "sf0.01"), str(tmp_path / "store")
+    build_retail_tables(spark, landed, out=store, buckets=4, database="once")
+    files = glob.glob(os.path.join(store, "order_items.parquet", "*.parquet"))
+    # Rows without an order id all belong to one bucket but are written by every task.
+    assert len(files) <= 2 * 4 - 1
+    with pytest.raises(PySparkException):
+        build_retail_tables(spark, landed, out=str(tmp_path / "other"), buckets=4, database="once")
+    small = make_tables(categories=[(1, "Made up")])
+    with pytest.raises(PySparkException):
+        build_retail_tables(spark, landed, out=small)
+    assert spark.read.parquet(os.path.join(small, "categories.parquet")).count() == 1
+
+
+def test_absent_column_fails_the_read(spark, data_root, tmp_path):
+    import pytest
+
+    from souk.operators.fulfilment import next_day_deliveries
+
+    spark.read.parquet(os.path.join(data_root, "odd", "shipments.parquet")).drop("delivery_date").write.parquet(
+        str(tmp_path / "shipments.parquet"))
+    with pytest.raises(ValueError, match="delivery_date"):
+        next_day_deliveries(spark, str(tmp_path))
+
+
+def test_publishing_follows_the_date_and_resumes(spark, data_root, tmp_path, monkeypatch):
+    import pytest
+
+    from souk.plans import publish
+
+    folder, out = os.path.join(data_root, "sf0.001"), str(tmp_path / "published")
+    chosen = {name: BUSINESS_REPORTS[name] for name in ("monthly_sales_trend", "revenue_decline")}
+
+    def failing(*_, **__):
+        raise RuntimeError("lost")
+
+    monkeypatch.setattr(publish, "BUSINESS_REPORTS", {**chosen, "revenue_decline": failing})
+    with pytest.raises(RuntimeError):
+        publish_insight_reports(spark, folder, out=out, report_date="2023-06-30", parallel_jobs=1)
+    monkeypatch.setattr(publish, "BUSINESS_REPORTS", chosen)
+    assert publish_insight_reports(spark, folder, out=out, report_date="2023-06-30").count() == 2
+    publish_insight_reports(spark, folder, out=out, report_date="2022-02-15")
+    months = [{(r.year, r.month) for r in spark.read.parquet(f"{out}/monthly_sales_trend/report_date={day}").collect()}
+              for day in ("2023-06-30", "2022-02-15")]
+    assert min(months[0]) == (2022, 7) and max(months[0]) == (2023, 6)
+    assert min(months[1]) == (2021, 3) and max(months[1]) == (2022, 2)
+    assert "total_sale_2021" in spark.read.parquet(f"{out}/revenue_decline/report_date=2023-06-30").columns
