@@ -13,6 +13,7 @@ Outputs under one run folder:
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,17 +37,19 @@ def conflicting_keys(raw: DataFrame, repeated: DataFrame, key: str) -> DataFrame
     return versions.where(F.col("count") > 1).select(key)
 
 
-def validate_retail_tables(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+def validate_retail_tables(spark: SparkSession, path: str, out: str | None = None, parallel_jobs: int = 4) -> DataFrame:
     """Report every violation, write quarantined and clean tables, and return the report.
 
     Rows are set aside by the stored report: only the few offending values are
     joined, never the parent tables, and Spark can split a hot value's rows.
+    ``parallel_jobs`` tables are written at a time.
     """
     run = out or fresh_run_folder(spark, "validate_retail_tables")
     violation_report(spark, path).write.parquet(os.path.join(run, "violations"))
     violations = spark.read.parquet(os.path.join(run, "violations"))
     t = load(spark, path)
-    for table in RETAIL_TABLES:
+
+    def split(table: str) -> None:
         key, raw = PRIMARY_KEYS[table], t.raw(table)
         conflicts = os.path.join(run, "conflicts", table)
         conflicting_keys(raw, violating(violations, table, "primary_key", key), key).write.parquet(conflicts)
@@ -61,6 +64,9 @@ def validate_retail_tables(spark: SparkSession, path: str, out: str | None = Non
         flagged.where(bad).select(*raw.columns).write.parquet(os.path.join(run, "quarantine", table))
         # Rows kept share a key only when they are copies, so one row per key is the distinct set.
         clean.select(*raw.columns).dropDuplicates([key]).write.parquet(os.path.join(run, "clean", table))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        list(pool.map(split, RETAIL_TABLES))
     mark_complete(spark, run)
     return violations
 
