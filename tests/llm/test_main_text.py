@@ -21,3 +21,24 @@ def test_slots_of_a_template(spark):
 
 def test_empty_table(spark):
     assert main_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def texts(spark, pages):
+    rows = [(i, url, page) for i, (url, page) in enumerate(pages)]
+    made = main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r["text"] for r in made.orderBy("page_id").collect()]
+
+
+def test_names_are_only_hints(spark):
+    heading = '<article><h2 id="market-share-2020">Shares {0}</h2><p>Body {0}</p></article>'
+    layout = '<h1>T{0}</h1><div class="content has-sidebar"><p>' + "Long story {0}. " * 20 + '</p><div class="sidebar">Other {0}</div></div>'
+    story = " ".join(["Long story {0}."] * 20)
+    for n in (1, 8):  # without and with a template
+        pages = [(f"http://a{n}.example/", heading.format(i)) for i in range(n)] + [(f"http://b{n}.example/", layout.format(i)) for i in range(n)]
+        assert texts(spark, pages) == [f"Shares {i}\nBody {i}" for i in range(n)] + [f"T{i}\n{story.format(i)}" for i in range(n)]
+
+
+def test_template_wording_inside_the_article_and_comments_as_articles(spark):
+    page = ('<article><h1>Story {0}</h1><p>Read on below</p><p>Text {0}</p></article>'
+            '<section id="comments"><article><p>Nice {0}</p></article></section><article class="comment" id="comment-{0}">So {0}</article>')
+    assert texts(spark, [("http://c.example/", page.format(i)) for i in range(8)]) == [f"Story {i}\nText {i}" for i in range(8)]
