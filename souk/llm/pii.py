@@ -2,15 +2,17 @@
 
 E-mail addresses, IP addresses, card and phone numbers are recognised by their
 format. These finds are the seeds of a bootstrap: each stands in a lexical
-pattern, the words before and after it. Patterns and the values they enclose
-form a graph over the whole corpus, on which confidence flows back and forth:
-a pattern is trusted by the share of trusted values in it, a value by its best
-pattern. Number-like values in no known format that end up in trusted patterns
-are reported too.
+pattern, the word before and the word after it. Whatever else stands between
+the same two words anywhere in the corpus is an instance of the pattern too, so
+a pair of common words encloses far more ordinary text than seeds at every size
+of the corpus. A pattern is trusted by the share of seeds and trusted values
+among its instances, a value by the best of its other patterns. The other
+instances of trusted patterns are reported if they are number-like.
 """
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import json
 import re
@@ -30,13 +32,16 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_NUMBER = re.compile(r"(?<![0-9A-Za-z])[0-9(](?:[ ()./-]{0,2}[0-9])++(?![0-9A-Za-z])")
+_WORD = re.compile(r"\S+")
+# What a word may have before and after a value in it.
+_LEAD = re.compile(r"\S*[:=(\[{<\"'](?=\S)")
+_TRAIL = ".,;:!?)]}>\"'"
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
 _SPAN = StructType([StructField("kind", StringType()), StructField("start", IntegerType()), StructField("end", IntegerType())])
-_CONTEXT = StructType([StructField("pattern", LongType()), StructField("value", LongType()), StructField("seed", IntegerType()),
-                       *_SPAN.fields])
+_SEED = StructType([StructField("before", StringType()), StructField("after", StringType()), StructField("value", LongType())])
+_SLOT = StructType([StructField("pattern", IntegerType()), StructField("value", LongType()), *_SPAN.fields])
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -73,74 +78,139 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def _key(*parts: str) -> int:
-    return int.from_bytes(hashlib.blake2b("\0".join(parts).encode(), digest_size=8).digest(), "big", signed=True)
+def _key(value: str) -> int:
+    return int.from_bytes(hashlib.blake2b(value.encode(), digest_size=8).digest(), "big", signed=True)
 
 
-def _contexts(text: str, known: list[tuple[str, int, int]]) -> list[tuple]:
-    """Pattern and value of each known span and of each other number-like value of 7 to 19 digits."""
-    covered = sorted((s, e) for _, s, e in known)
-    values, i = [(kind, s, e, 1) for kind, s, e in known], 0
-    for m in _NUMBER.finditer(text):
-        while i < len(covered) and covered[i][1] <= m.start():
-            i += 1
-        if (i == len(covered) or covered[i][0] >= m.end()) and 7 <= len(_NOT_DIGITS.sub("", m[0])) <= 19:
-            values.append(("context", *m.span(), 0))
+def _seeds(text: str) -> list[tuple[str, str, int]]:
+    """The word before, the word after and the key of each value in a known format."""
     made = []
-    for kind, start, end, seed in values:
+    for _, start, end in known_spans(text):
         before, after = text[max(0, start - 80) : start].split(), text[end : end + 80].split()
-        pattern = _key(before[-1].lower() if before else "", after[0].lower() if after else "")
-        made.append((pattern, _key(text[start:end]), seed, kind, start, end))
+        made.append((before[-1].lower() if before else "", after[0].lower() if after else "", _key(text[start:end])))
     return made
 
 
-def _trusted(contexts: DataFrame, rounds: int, min_seeds: int, min_confidence: float) -> DataFrame:
+class _Slots:
+    """Finds what stands in the slots of patterns, given as before -> after -> (number, seeds).
+
+    A pattern is given up once as many other values as seeds were found in its
+    slot: it cannot be trusted any more, and the values found so far prove it.
+    """
+
+    def __init__(self, patterns: dict[str, dict[str, tuple[int, int]]], max_words: int):
+        self.patterns = {before: dict(afters) for before, afters in patterns.items()}
+        self.max_words = max_words
+        self.others: dict[int, set[int]] = {}
+
+    def __call__(self, text: str, known: list[tuple[str, int, int]]) -> list[tuple[int, int, str, int, int]]:
+        words = text.split()
+        low = [w.lower() for w in words]
+        starts = [(-1, "", 0)] if "" in self.patterns else []
+        for i, w in enumerate(low):
+            if not w.isalnum() and (lead := _LEAD.match(w)) and lead[0] in self.patterns:
+                starts.append((i - 1, lead[0], lead.end()))
+            if w in self.patterns:
+                starts.append((i, w, 0))
+        if not starts:
+            return []
+        places = [m.span() for m in _WORD.finditer(text)]
+        covered = sorted((s, e) for _, s, e in known)
+        made = []
+        for i, before, skipped in starts:
+            afters = self.patterns.get(before)
+            if not afters:
+                continue
+            for j in range(i + 1, min(i + 1 + self.max_words, len(words))):
+                if j > i + 1 and low[j] == before:
+                    break  # the slot starts anew
+                trail = len(words[j]) - len(words[j].rstrip(_TRAIL))
+                after = words[j][-trail:] if trail else low[j + 1] if j + 1 < len(low) else ""
+                if after not in afters:
+                    continue
+                start, end = places[i + 1][0] + skipped, places[j][1] - trail
+                at = bisect.bisect_left(covered, (end,)) - 1
+                if start < end and (at < 0 or covered[at][1] <= start):
+                    number, seeds = afters[after]
+                    value = _key(" ".join(text[start:end].split()))
+                    others = self.others.setdefault(number, set())
+                    others.add(value)
+                    digits = len(_NOT_DIGITS.sub("", text[start:end]))
+                    made.append((number, value, "context" if 7 <= digits <= 19 else "other", start, end))
+                    if len(others) >= seeds:
+                        del afters[after]
+                break
+        return made
+
+
+def _trusted(slots: DataFrame, patterns: DataFrame, rounds: int, min_confidence: float) -> DataFrame:
     """(pattern,) of the patterns that the graph of patterns and values comes to trust.
 
-    Edges are distinct, so a text copied a thousand times speaks once.
+    ``patterns`` has the number of different seeds of each. Edges are distinct,
+    so a text copied a thousand times speaks once.
     """
-    edges = store(contexts.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "contexts")
-    values = edges.select("pattern", "value", "seed", F.col("seed").cast("double").alias("trust"))
-    for last in [False] * (rounds - 1) + [True]:
-        patterns = values.groupBy("pattern").agg(F.avg("trust").alias("confidence"), F.sum("seed").alias("seeds")).where(
-            F.col("seeds") >= min_seeds)
-        if last:
-            return patterns.where(F.col("confidence") >= min_confidence).select("pattern")
-        best = edges.where("seed = 0").join(patterns, "pattern").groupBy("value").agg(F.max("confidence").alias("best"))
-        values = edges.join(best, "value", "left").select(
-            "pattern", "value", "seed", F.when(F.col("seed") == 1, 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("trust"))
-
-
-def personal_data(documents: DataFrame, rounds: int = 3, min_seeds: int = 5, min_confidence: float = 0.8,
+    edges = slots.select("pattern", "value").distinct()
+    sizes = edges.groupBy("pattern").agg(F.count("*").alias("others")).join(patterns, "pattern").where("others < seeds")
+    edges = store(edges.join(sizes, "pattern"), "contexts")
+    confident = edges.withColumn("confidence", F.col("seeds") / (F.col("seeds") + F.col("others")))
+    for _ in range(rounds - 1):
+        # The two best patterns of each value: the second speaks for it in the best one.
+        best = confident.groupBy("value").agg(
+            F.slice(F.sort_array(F.collect_list(F.struct("confidence", "pattern")), False), 1, 2).alias("best"))
+        trust = F.when(F.col("best")[0]["pattern"] != F.col("pattern"), F.col("best")[0]["confidence"]).otherwise(
+            F.coalesce(F.get("best", F.lit(1))["confidence"], F.lit(0.0)))
+        sums = edges.join(best, "value").groupBy("pattern").agg(F.sum(trust).alias("trust"))
+        confident = edges.join(sums, "pattern").withColumn(
+            "confidence", (F.col("seeds") + F.col("trust")) / (F.col("seeds") + F.col("others"))).drop("trust")
+    return confident.where(F.col("confidence") >= min_confidence).select("pattern").distinct()
+
+
+def personal_data(documents: DataFrame, rounds: int = 3, min_confidence: float = 0.8, max_words: int = 8,
                   id: str = "doc_id", text: str = "text") -> DataFrame:
     """All personal data of every document.
 
     Returns one row per input row: ``id``, ``text_key`` (SHA-256 of the text),
     ``known`` (spans in a known format, by kind and start) and ``found`` (spans
     of kind "context" that stand in a trusted pattern, by start). A span is
-    (kind, start, end) in code points, the end exclusive. A pattern needs
-    ``min_seeds`` different known values and ``min_confidence`` mean trust.
-    NULL and empty texts have no spans; repeated rows are reported each. An
-    empty table gives no rows. Other columns are ignored.
+    (kind, start, end) in code points, the end exclusive. A pattern needs more
+    different known values than others and ``min_confidence`` mean trust; what
+    stands in it has up to ``max_words`` words. NULL and empty texts have no
+    spans; repeated rows are reported each. An empty table gives no rows. Other
+    columns are ignored.
     """
+    texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
+
+    def seeds() -> Callable[[list[str]], list[tuple]]:
+        return lambda batch: [([dict(zip(_SEED.names, c)) for c in _seeds(t)],) for t in batch]
+
+    seen = map_texts(texts.select("text"), "text", [StructField("seeds", ArrayType(_SEED))], seeds)
+    # A pattern with a single seed cannot have more seeds than others and still find something.
+    rows = seen.select(F.explode("seeds").alias("s")).select("s.*").groupBy("before", "after").agg(
+        F.count_distinct("value").alias("seeds")).where("seeds > 1").orderBy("before", "after").collect()
+    patterns: dict[str, dict[str, tuple[int, int]]] = {}
+    for number, row in enumerate(rows):
+        patterns.setdefault(row["before"], {})[row["after"]] = (number, row["seeds"])
 
     def make() -> Callable[[list[str]], list[tuple]]:
-        def compute(texts):
+        slots = _Slots(patterns, max_words)
+
+        def compute(batch):
             made = []
-            for t in texts:
+            for t in batch:
                 known = known_spans(t)
-                made.append((hashlib.sha256(t.encode()).hexdigest(), [dict(zip(("kind", "start", "end"), s)) for s in known],
-                             [dict(zip(_CONTEXT.names, c)) for c in _contexts(t, known)]))
+                made.append((hashlib.sha256(t.encode()).hexdigest(), [dict(zip(_SPAN.names, s)) for s in known],
+                             [dict(zip(_SLOT.names, s)) for s in slots(t, known)]))
             return made
         return compute
 
-    scanned = store(map_texts(documents.select(F.col(id).alias("id"), F.col(text).alias("text")), "text", [
-        StructField("text_key", StringType()), StructField("known", ArrayType(_SPAN)), StructField("contexts", ArrayType(_CONTEXT)),
+    scanned = store(map_texts(texts, "text", [
+        StructField("text_key", StringType()), StructField("known", ArrayType(_SPAN)), StructField("slots", ArrayType(_SLOT)),
     ], make), "personal-data")
-    contexts = scanned.select("text_key", F.explode("contexts").alias("c")).select("text_key", "c.*")
-    trusted = _trusted(contexts, rounds, min_seeds, min_confidence)
+    slots = scanned.select("text_key", F.explode("slots").alias("s")).select("text_key", "s.*")
+    counts = documents.sparkSession.createDataFrame([(n, row["seeds"]) for n, row in enumerate(rows)], "pattern int, seeds long")
+    trusted = _trusted(slots, counts, rounds, min_confidence)
     found = store(
-        contexts.where("seed = 0").distinct().join(trusted, "pattern")
+        slots.where("kind = 'context'").join(trusted, "pattern").select("text_key", "kind", "start", "end").distinct()
         .groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end"))).alias("found")), "found-data")
     return scanned.join(found, "text_key", "left").select(
         F.col("id").alias(id), "text_key", "known", F.coalesce("found", F.array().cast(ArrayType(_SPAN))).alias("found"))

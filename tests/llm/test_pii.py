@@ -64,6 +64,20 @@ def test_contexts_reveal_other_identifiers(spark):
     assert len(rows) == 82 + len(ODD)
 
 
+def test_trust_does_not_grow_with_the_corpus(spark):
+    # Invented numbers between two common words, which mostly enclose ordinary words.
+    few = [f"the +1 555 010 {1000 + i} the" for i in range(6)] + ["the 4111111111111112 the"] + [f"the word{i} the" for i in range(9)]
+    many = few + [f"the +1 555 011 {1000 + i} the" for i in range(60)] + [f"the other{i} the" for i in range(90)]
+    for texts in (few, many):
+        assert not any(r["found"] for r in pii.personal_data(documents(spark, texts)).collect())
+
+
+def test_a_value_is_not_judged_by_the_pattern_it_stands_in(spark):
+    # Invented numbers: six of ten values are known, and nothing else speaks for the other four.
+    texts = [f"ref +1 555 010 {1000 + i} end" for i in range(6)] + [f"ref 55501{i} end" for i in range(10, 14)]
+    assert not any(r["found"] for r in pii.personal_data(documents(spark, texts)).collect())
+
+
 def test_redaction(spark):
     docs = documents(spark, ["mail ann@example.org now", None, "", "plain"])
     made = pii.redact(docs)
