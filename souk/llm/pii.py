@@ -7,7 +7,7 @@ the same two words anywhere in the corpus is an instance of the pattern too, so
 a pair of common words encloses far more ordinary text than seeds at every size
 of the corpus. A pattern is trusted by the share of seeds and trusted values
 among its instances, a value by the best of its other patterns. The other
-instances of trusted patterns are reported if they are number-like.
+instances of trusted patterns are reported.
 """
 
 from __future__ import annotations
@@ -135,8 +135,7 @@ class _Slots:
                     value = _key(" ".join(text[start:end].split()))
                     others = self.others.setdefault(number, set())
                     others.add(value)
-                    digits = len(_NOT_DIGITS.sub("", text[start:end]))
-                    made.append((number, value, "context" if 7 <= digits <= 19 else "other", start, end))
+                    made.append((number, value, "context", start, end))
                     if len(others) >= seeds:
                         del afters[after]
                 break
@@ -210,7 +209,7 @@ def personal_data(documents: DataFrame, rounds: int = 3, min_confidence: float =
     counts = documents.sparkSession.createDataFrame([(n, row["seeds"]) for n, row in enumerate(rows)], "pattern int, seeds long")
     trusted = _trusted(slots, counts, rounds, min_confidence)
     found = store(
-        slots.where("kind = 'context'").join(trusted, "pattern").select("text_key", "kind", "start", "end").distinct()
+        slots.join(trusted, "pattern").select("text_key", "kind", "start", "end").distinct()
         .groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end"))).alias("found")), "found-data")
     return scanned.join(found, "text_key", "left").select(
         F.col("id").alias(id), "text_key", "known", F.coalesce("found", F.array().cast(ArrayType(_SPAN))).alias("found"))

@@ -78,6 +78,14 @@ def test_a_value_is_not_judged_by_the_pattern_it_stands_in(spark):
     assert not any(r["found"] for r in pii.personal_data(documents(spark, texts)).collect())
 
 
+def test_identifiers_with_letters(spark):
+    # Invented identifiers in forms that no format covers.
+    hidden = ["X12AB3456", "DE00 1234 5678 9012 3456 00", "ann at example dot org"]
+    texts = [f"reach: ann{i}@example.org today" for i in range(20)] + [f"Reach: {h} today" for h in hidden]
+    made = pii.redact(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in made] == ["reach: <email> today"] * 20 + ["Reach: <context> today"] * 3
+
+
 def test_redaction(spark):
     docs = documents(spark, ["mail ann@example.org now", None, "", "plain"])
     made = pii.redact(docs)
