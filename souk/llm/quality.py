@@ -117,13 +117,12 @@ def held_out(id: Column) -> Column:
     return F.coalesce(F.crc32(id.cast("string")) % 3 == 1, F.lit(False))
 
 
-def fit(documents: DataFrame, labels: DataFrame, max_documents: int = 2000, max_bytes: int = 4096) -> Network:
+def fit(documents: DataFrame, labels: DataFrame, max_documents: int = 2000) -> Network:
     """Train on a bounded sample of labelled documents that are not held out.
 
-    At most ``max_documents`` are drawn by a hash of their id, and each gives
-    at most ``max_bytes`` bytes, taken from its middle. Ids whose labels
-    disagree or are NULL are left out; of rows that share an id one text is
-    used.
+    At most ``max_documents`` are drawn by a hash of their id, and each is
+    read as a whole. Ids whose labels disagree or are NULL are left out; of rows
+    that share an id one text is used.
     """
     known = (
         labels.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
@@ -132,9 +131,8 @@ def fit(documents: DataFrame, labels: DataFrame, max_documents: int = 2000, max_
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     )
     data = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    middle = F.substring(data, F.greatest(F.lit(1), F.floor((F.length(data) - max_bytes) / 2) + 1).cast("int"), F.lit(max_bytes))
     rows = (
-        documents.select("doc_id", middle.alias("data"))
+        documents.select("doc_id", data.alias("data"))
         .join(F.broadcast(known.select("doc_id", "quality")), "doc_id")  # at most max_documents rows
         .groupBy("doc_id", "quality").agg(F.min("data").alias("data"))
         .collect()

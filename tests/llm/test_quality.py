@@ -28,6 +28,19 @@ def test_held_out_accuracy(spark):
     assert np.mean([(r["score"] >= 0.5) == (r["doc_id"] % 2 == 1) for r in out]) > 0.95
 
 
+def test_training_reads_whole_texts(spark):
+    # Made-up texts with the same kind of prose in the middle; every other one starts and ends in noise.
+    texts = []
+    for i in range(150):
+        prose = " ".join(sample(True, 10 * i + k) for k in range(7))[:4400]
+        edge = [sample(i % 2 == 0, 10 * i + k)[:600] for k in (8, 9)]
+        texts.append(edge[0] + prose + edge[1])
+    docs = documents(spark, texts)
+    net = quality.fit(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("quality")))
+    right = [(quality.probability(net, t) >= 0.5) == (i % 2 == 0) for i, t in enumerate(texts)]
+    assert np.mean(right) > 0.95
+
+
 def test_every_chunk_counts():
     rng = np.random.default_rng(1)
     net = quality.Network(rng.normal(size=(4, 256, 3)).astype(np.float32), np.zeros(3, np.float32), np.ones(3, np.float32), -3.0)
