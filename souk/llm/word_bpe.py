@@ -7,7 +7,8 @@ entry whose symbols have changed since is skipped when it comes up. A word of n
 symbols takes n log n steps, however long it is.
 
 The vocabulary is a file of the ``tokenizers`` library, which also normalises
-the text and splits it into words; merging, and decoding, are done here.
+words and splits them into pieces. Latin words of letters only are simply put in
+lower case, which comes to the same.
 """
 
 from __future__ import annotations
@@ -25,10 +26,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from souk.llm.bpe import WHITE
 from souk.llm.common import read
 
 # Strings kept with their tokens, and the longest string kept.
-KNOWN_STRINGS, KNOWN_LENGTH = 1 << 18, 64
+KNOWN_STRINGS, KNOWN_LENGTH = 1 << 20, 64
+# Letters before this one are composed and have one lower-case form each.
+PAST_LATIN = "\u0250"
+SPLIT = re.compile(f"[^{WHITE}]+")
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in the vocabulary: itself where it prints, else one from 256 on."""
+    prints = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in prints]
+    return {b: chr(256 + n) for n, b in enumerate(others)}
+
+
+BYTE_LETTERS = _byte_letters()
 
 
 class Known(dict):
@@ -60,7 +75,7 @@ class Vocabulary:
         self.ids: dict[str, int] = model["vocab"]
         self.end = model.get("end_of_word_suffix") or ""
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self.ranks = {(self.ids[a], self.ids[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.ranks = {self.ids[a] << 32 | self.ids[b]: rank for rank, (a, b) in enumerate(pairs)}
         self.made = [self.ids[a + b] for a, b in pairs]
         added = {t["content"]: t["id"] for t in stated["added_tokens"]}
         if any(t[k] for t in stated["added_tokens"] for k in ("single_word", "lstrip", "rstrip", "normalized")):
@@ -74,39 +89,50 @@ class Vocabulary:
         self.words = Known(self.joined)
 
     def joined(self, word: str) -> bytes:
-        """Token ids of a normalised word, whose pieces are merged apart."""
-        return b"".join([self.pieces[piece] for piece, _ in self.split.pre_tokenize_str(word)]) if word else b""
+        """Token ids of a word, whose pieces are merged apart."""
+        if word.isalpha() and max(word) < PAST_LATIN:
+            word = word.lower()
+            if word.isalpha():
+                return self.pieces[word.encode().decode("latin-1").translate(BYTE_LETTERS)]
+        return b"".join([self.pieces[piece] for piece, _ in self.split.pre_tokenize_str(self.normalise.normalize_str(word))])
 
     def merged(self, piece: str) -> bytes:
         """Token ids of one piece: its symbols after all merges."""
         symbols = [*map(self.ids.get, piece[:-1]), self.ids.get(piece[-1] + self.end)]
         # Symbols that the vocabulary lacks are left out.
         tokens = [s for s in symbols if s is not None]
-        size, rank_of = len(tokens), self.ranks.get
-        # A queue entry is the rank and the place of the left symbol, in one number.
-        queue = [rank * size + at for at, rank in enumerate(map(rank_of, zip(tokens, tokens[1:]))) if rank is not None]
-        if queue:
-            before, after = list(range(-1, size - 1)), [*range(1, size), -1]
-            heapq.heapify(queue)
+        size, rank_of, made = len(tokens), self.ranks.get, self.made
+        # The rank of each symbol with its right neighbour, -1 if they do not merge.
+        ranks = [rank_of(a << 32 | b, -1) for a, b in zip(tokens, tokens[1:])]
+        # A queue entry is a rank and the place of its left symbol, in one number.
+        queue = [rank * size + at for at, rank in enumerate(ranks) if rank >= 0]
+        if not queue:
+            return array("I", tokens).tobytes()
+        heapq.heapify(queue)
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
         while queue:
             rank, at = divmod(heapq.heappop(queue), size)
-            right = after[at]
-            # A merged symbol is None, and no pair with None has a rank.
-            if right < 0 or rank_of((tokens[at], tokens[right])) != rank:
+            if ranks[at] != rank:
                 continue
-            tokens[at], tokens[right] = self.made[rank], None
-            left, right = before[at], after[right]
-            after[at] = right
-            if right >= 0:
+            gone, left = after[at], before[at]
+            right = after[at] = after[gone]
+            token = tokens[at] = made[rank]
+            ranks[at] = -1
+            if right < size:
+                ranks[gone] = -1
                 before[right] = at
-                rank = rank_of((tokens[at], tokens[right]))
-                if rank is not None:
+                rank = ranks[at] = rank_of(token << 32 | tokens[right], -1)
+                if rank >= 0:
                     heapq.heappush(queue, rank * size + at)
             if left >= 0:
-                rank = rank_of((tokens[left], tokens[at]))
-                if rank is not None:
+                rank = ranks[left] = rank_of(tokens[left] << 32 | token, -1)
+                if rank >= 0:
                     heapq.heappush(queue, rank * size + left)
-        return array("I", [t for t in tokens if t is not None]).tobytes()
+        left, kept = 0, []
+        while left < size:
+            kept.append(tokens[left])
+            left = after[left]
+        return array("I", kept).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text as little-endian unsigned 32-bit integers."""
@@ -115,13 +141,13 @@ class Vocabulary:
         for odd, piece in enumerate(pieces):
             if odd % 2:
                 made.append(self.added[piece])
-            elif piece:
-                made += map(self.words.__getitem__, self.normalise.normalize_str(piece).split(" "))
+            else:
+                made += map(self.words.__getitem__, SPLIT.findall(piece))
         return b"".join(made)
 
     def decode(self, ids: np.ndarray) -> str:
         """The vocabulary's strings of the ids, one blank between them; unknown ids are left out."""
-        return " ".join(s for s in map(self.strings.get, ids.tolist()) if s is not None)
+        return " ".join(filter(None, map(self.strings.get, ids.tolist())))
 
 
 _loaded: dict[str, Vocabulary] = {}
