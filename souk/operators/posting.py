@@ -111,12 +111,13 @@ def opening_stock(inventory: DataFrame, products: DataFrame | None = None) -> Da
     return stock
 
 
-def allocate(requests: DataFrame, opening: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Decide ``requests`` (request_seq, product_id, quantity) against per-product ``opening`` stock."""
+def allocate(requests: DataFrame, opening: DataFrame, partitions: int | None = None,
+             order: tuple[str, ...] = ("request_seq",)) -> DataFrame:
+    """Decide ``requests`` (request_seq, product_id, quantity) in ``order`` against per-product ``opening`` stock."""
     spark = requests.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    staged = requests.select("request_seq", "product_id", "quantity").join(opening, "product_id", "left")
-    ordered = staged.repartition(n, "product_id").sortWithinPartitions("product_id", "request_seq")
+    staged = requests.select("product_id", "quantity", *{"request_seq", *order}).join(opening, "product_id", "left")
+    ordered = staged.repartition(n, "product_id").sortWithinPartitions("product_id", *order)
     return ordered.select("request_seq", "product_id", "quantity", "opening").mapInPandas(
         fold_sorted_requests, ALLOCATION_SCHEMA
     )
@@ -301,8 +302,8 @@ FROM walk w JOIN rq ON rq.request_seq = w.request_seq LEFT JOIN products p ON p.
 
 def decide_requests(requests: DataFrame, taken_order_ids: DataFrame, taken_item_ids: DataFrame,
                     customer_ids: DataFrame, seller_ids: DataFrame, products: DataFrame,
-                    opening: DataFrame) -> DataFrame:
-    """Decide distinct sale requests with key checks first, then stock allocation.
+                    opening: DataFrame, order: tuple[str, ...] = ("request_seq",)) -> DataFrame:
+    """Decide distinct sale requests in ``order``, with key checks first, then stock allocation.
 
     * ``duplicate_key``: the order id or line id is already taken (``taken_*``,
       one column each) or belongs to an earlier request in ``requests`` (the
@@ -311,16 +312,19 @@ def decide_requests(requests: DataFrame, taken_order_ids: DataFrame, taken_item_
     * otherwise ``accepted`` or ``unavailable`` from the stock fold over the
       remaining requests against ``opening`` (product_id, opening).
 
+    ``customer_ids`` and ``seller_ids`` hold each id once.
+
     Returns one row per request with the outcome columns and what the appended
     rows need: request_date, received_at, customer_id, seller_id, order_item_id, price,
     stock_before, status, total_sale, message.
     """
-    owner_o = requests.groupBy("order_id").agg(F.min("request_seq").alias("_owner_o"))
-    owner_i = requests.groupBy("order_item_id").agg(F.min("request_seq").alias("_owner_i"))
+    place = F.struct(*order)
+    owner_o = requests.groupBy("order_id").agg(F.min(place).alias("_owner_o"))
+    owner_i = requests.groupBy("order_item_id").agg(F.min(place).alias("_owner_i"))
     taken_o = taken_order_ids.toDF("order_id").distinct().withColumn("_taken_o", F.lit(True))
     taken_i = taken_item_ids.toDF("order_item_id").distinct().withColumn("_taken_i", F.lit(True))
-    known_c = customer_ids.toDF("customer_id").distinct().withColumn("_known_c", F.lit(True))
-    known_s = seller_ids.toDF("seller_id").distinct().withColumn("_known_s", F.lit(True))
+    known_c = customer_ids.toDF("customer_id").withColumn("_known_c", F.lit(True))
+    known_s = seller_ids.toDF("seller_id").withColumn("_known_s", F.lit(True))
     flagged = (
         requests.join(owner_o, "order_id", "left").join(owner_i, "order_item_id", "left")
         .join(taken_o, "order_id", "left").join(taken_i, "order_item_id", "left")
@@ -328,8 +332,8 @@ def decide_requests(requests: DataFrame, taken_order_ids: DataFrame, taken_item_
     )
     duplicate = (
         F.coalesce(F.col("_taken_o"), F.lit(False)) | F.coalesce(F.col("_taken_i"), F.lit(False))
-        | F.coalesce(F.col("request_seq") > F.col("_owner_o"), F.lit(False))
-        | F.coalesce(F.col("request_seq") > F.col("_owner_i"), F.lit(False))
+        | F.coalesce(place > F.col("_owner_o"), F.lit(False))
+        | F.coalesce(place > F.col("_owner_i"), F.lit(False))
     )
     invalid = (F.col("customer_id").isNotNull() & F.col("_known_c").isNull()) | (
         F.col("seller_id").isNotNull() & F.col("_known_s").isNull()
@@ -339,7 +343,7 @@ def decide_requests(requests: DataFrame, taken_order_ids: DataFrame, taken_item_
     ).drop("_owner_o", "_owner_i", "_taken_o", "_taken_i", "_known_c", "_known_s")
     # Both the stock fold and the final join read the checked requests: store them once.
     checked = materialize(checked)
-    allocated = allocate(checked.where(F.col("_check").isNull()), opening).select(
+    allocated = allocate(checked.where(F.col("_check").isNull()), opening, order=order).select(
         "request_seq", "stock_before", "accepted"
     )
     decided = checked.join(allocated, "request_seq", "left")
@@ -359,18 +363,18 @@ OUTCOME_COLUMNS = ["request_seq", "order_id", "product_id", "product_name", "qua
                    "message"]
 
 
-def appended_orders(decisions: DataFrame) -> DataFrame:
-    """Order headers appended for accepted requests: NULL status, dated the request day."""
+def appended_orders(decisions: DataFrame, *more: str) -> DataFrame:
+    """Order headers appended for accepted requests: NULL status, dated the request day; ``more`` columns follow."""
     return decisions.where(F.col("status") == "accepted").select(
         "order_id", F.col("request_date").alias("order_date"), "customer_id", "seller_id",
-        F.lit(None).cast("string").alias("order_status"),
+        F.lit(None).cast("string").alias("order_status"), *more,
     )
 
 
-def appended_lines(decisions: DataFrame) -> DataFrame:
-    """Order lines appended for accepted requests, at the product's list price."""
+def appended_lines(decisions: DataFrame, *more: str) -> DataFrame:
+    """Order lines appended for accepted requests, at the product's list price; ``more`` columns follow."""
     return decisions.where(F.col("status") == "accepted").select(
-        "order_item_id", "order_id", "product_id", "quantity", F.col("price").alias("price_per_unit")
+        "order_item_id", "order_id", "product_id", "quantity", F.col("price").alias("price_per_unit"), *more
     )
 
 

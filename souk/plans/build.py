@@ -23,17 +23,17 @@ from souk.functions.expressions import line_amount
 from souk.schema import FACT_TABLES, PRIMARY_KEYS, SCHEMAS
 from souk.session import fresh_run_folder
 from souk.sources.csv import load_csv
-from souk.sources.parquet import read_table, table_path
-from souk.tables import STORE_MARKER
+from souk.sources.parquet import table_path
+from souk.tables import load, write_marker
 
 BUCKETED_BY_ORDER = ("market_orders", "order_items", "payments", "shipments")
 
 
 def read_landed(spark: SparkSession, path: str, table: str, source_format: str = "parquet") -> DataFrame:
-    """One landed table with its declared schema (``<path>/<table>.parquet`` or ``.csv``)."""
+    """One table with its declared schema (``<path>/<table>.parquet`` or ``.csv``), with sales posted since."""
     if source_format == "csv":
         return load_csv(spark, os.path.join(path, f"{table}.csv"), table)
-    return read_table(spark, path, table)
+    return load(spark, path).raw(table)
 
 
 def store_table(df: DataFrame, table: str, location: str, buckets: int, database: str) -> None:
@@ -72,9 +72,7 @@ def build_retail_tables(spark: SparkSession, path: str, out: str | None = None,
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{os.path.join(run, '_catalog')}'")
     for table in tables:
         store_table(read_landed(spark, path, table, source_format), table, table_path(run, table), n, database)
-    spark.createDataFrame([(database,)], "database string").coalesce(1).write.mode("errorifexists").text(
-        os.path.join(run, STORE_MARKER)
-    )
+    write_marker(spark, run, "database", database)
     lines = spark.table(f"{database}.order_items")
     return lines.withColumn("total_sale", line_amount(F.col("quantity"), F.col("price_per_unit")))
 

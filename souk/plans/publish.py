@@ -23,7 +23,7 @@ from souk.plans.build import build_retail_tables
 from souk.plans.posting import mark_complete
 from souk.schema import RETAIL_TABLES
 from souk.session import fresh_run_folder
-from souk.tables import store_database
+from souk.tables import read_marker
 
 # The business reports published on each run, by output folder name.
 BUSINESS_REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -78,7 +78,7 @@ def publish_insight_reports(spark: SparkSession, path: str, out: str | None = No
     if files.exists(folder(finished)):
         raise FileExistsError(f"{day} is already published under {root}")
     tables = path
-    if store_database(spark, path) is None:
+    if (read_marker(spark, path) or ("",))[0] != "database":
         tables = fresh_run_folder(spark, "report-tables")
         build_retail_tables(spark, path, out=tables, tables=RETAIL_TABLES)
     windows = report_windows(dt.date.fromisoformat(day))

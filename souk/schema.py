@@ -57,9 +57,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("product_id", L),
         ("quantity", I),
     ),
+    "registrations": _schema(("customer_id", L), ("registered_on", D)),
 }
 
-# The nine retail tables (the sale-request feed is an input, not part of the model).
+# The nine retail tables (the sale-request feed and the sign-up days are inputs, not part of the model).
 RETAIL_TABLES = (
     "categories",
     "sellers",

@@ -15,7 +15,7 @@ therefore costs one shuffle per side instead of two.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,8 +30,12 @@ from souk.sources.parquet import read_table, table_path
 ORDER_CHILDREN = ("order_items", "payments", "shipments")
 
 
-# Marker file of a folder written by ``plans.build``: tables stored once per row, order tables bucketed.
-STORE_MARKER = "_RETAIL_STORE"
+# Marker file of a folder that is more than landed tables. Its line is either ``database NAME``, for a store written by
+# ``plans.build`` (tables stored once per row, order tables bucketed), or ``history FOLDER``, for a sales book kept by
+# ``plans.daily`` (sales posted on top of the tables in that folder).
+MARKER = "_RETAIL_STORE"
+# Tables that a sales book adds rows to.
+POSTED_TABLES = ("market_orders", "order_items")
 
 
 @dataclass
@@ -43,15 +47,36 @@ class RetailTables:
     A store's tables that the session catalog has in ``database`` at the same
     location are read through the catalog, so their buckets by ``order_id`` let
     joins between order tables run without a shuffle.
+
+    ``book`` is the folder of a sales book over these tables. Posted orders and
+    lines then follow the history's, and stock is what the posted sales left. Only
+    ``runs`` that are complete count, as found when the book was opened.
     """
 
     spark: SparkSession
     root: str
     deduplicate: bool = True
     database: str | None = None
+    book: str | None = None
+    runs: tuple[str, ...] = ()
+
+    def posted(self, name: str) -> DataFrame:
+        """What the completed runs of the sales book stored under ``name``."""
+        return self.spark.read.parquet(os.path.join(self.book, name)).where(F.col("run").isin(*self.runs))
 
     def raw(self, name: str) -> DataFrame:
-        """The table exactly as stored, copies included."""
+        """The table exactly as stored, copies included, with the completed runs of a sales book."""
+        history = self.history(name)
+        if self.runs and name in POSTED_TABLES:
+            return history.unionByName(self.posted(name).select(*history.columns))
+        if self.runs and name == "inventory":
+            sold = self.posted("stock").groupBy("inventory_id").agg(F.sum("units_sold").alias("sold"))
+            left = F.col("stock") - F.coalesce(F.col("sold"), F.lit(0))
+            return history.join(sold, "inventory_id", "left").withColumn("stock", left.cast("int")).select(*history.columns)
+        return history
+
+    def history(self, name: str) -> DataFrame:
+        """The table exactly as stored, without what was posted later."""
         if self.database and registered_at(self.spark, f"{self.database}.{name}", table_path(self.root, name)):
             return self.spark.table(f"{self.database}.{name}")
         return read_table(self.spark, self.root, name)
@@ -127,15 +152,38 @@ class RetailTables:
         return self.table("sale_requests", *columns, where=where)
 
 
-def store_database(spark: SparkSession, root: str) -> str | None:
-    """The database that a store written by ``plans.build`` was registered in; None for a landed folder."""
+# What this process has found in folders' marker files, by (Spark application, folder).
+_markers: dict[tuple[str, str], tuple[str, str] | None] = {}
+
+
+def write_marker(spark: SparkSession, root: str, kind: str, value: str) -> None:
+    """Mark the folder ``root``, which must not have a marker yet."""
+    spark.createDataFrame([(f"{kind} {value}",)], "line string").coalesce(1).write.mode("errorifexists").text(os.path.join(root, MARKER))
+    _markers.pop((spark.sparkContext.applicationId, root), None)
+
+
+def read_marker(spark: SparkSession, root: str) -> tuple[str, str] | None:
+    """Kind and value of the folder's marker, read once per session; None for a landed folder."""
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _markers:
+        try:
+            kind, value = spark.read.text(os.path.join(root, MARKER)).first()[0].split(" ", 1)
+            _markers[key] = (kind, value)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            _markers[key] = None
+    return _markers[key]
+
+
+def completed_runs(spark: SparkSession, book: str) -> DataFrame | None:
+    """The days that completed runs of a sales book have posted (run, sale_day), or None before the first."""
     try:
-        marker = spark.read.text(os.path.join(root, STORE_MARKER))
+        return spark.read.schema("sale_day date, run string").parquet(os.path.join(book, "completed"))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    return marker.first()[0]
 
 
 def registered_at(spark: SparkSession, name: str, location: str) -> bool:
@@ -147,10 +195,13 @@ def registered_at(spark: SparkSession, name: str, location: str) -> bool:
 
 
 def load(spark: SparkSession, root: str, deduplicate: bool | None = None) -> RetailTables:
-    """Open the marketplace tables under ``root``: a landed folder, or a store built by ``plans.build``.
+    """Open the marketplace tables under ``root``: a landed folder, a store, or a sales book over either.
 
     Copies are removed unless ``root`` is a store (or ``deduplicate`` says otherwise).
     """
-    database = store_database(spark, root)
-    return RetailTables(spark, root, database is None if deduplicate is None else deduplicate, database)
-
+    kind, value = read_marker(spark, root) or (None, None)
+    if kind == "history":
+        tables, done = load(spark, value, deduplicate), completed_runs(spark, root)
+        runs = [] if done is None else [r["run"] for r in done.select("run").distinct().collect()]
+        return replace(tables, book=root, runs=tuple(sorted(runs)))
+    return RetailTables(spark, root, value is None if deduplicate is None else deduplicate, value)
