@@ -300,14 +300,33 @@ FROM walk w JOIN rq ON rq.request_seq = w.request_seq LEFT JOIN products p ON p.
 # ------------------------------------------------------- full posting decision
 
 
-def decide_requests(requests: DataFrame, taken_order_ids: DataFrame, taken_item_ids: DataFrame,
-                    customer_ids: DataFrame, seller_ids: DataFrame, products: DataFrame,
+def with_taken_keys(requests: DataFrame, taken_order_ids: DataFrame, taken_item_ids: DataFrame,
+                    order: tuple[str, ...] = ("request_seq",)) -> DataFrame:
+    """Add ``taken``: whether a request's order id or line id was used before it.
+
+    Ids in ``taken_*`` (one column each) were; so were those of earlier requests in
+    ``order``, whatever became of them. NULL ids are never taken.
+    """
+    place = F.struct(*order)
+    owner_o = requests.groupBy("order_id").agg(F.min(place).alias("_owner_o"))
+    owner_i = requests.groupBy("order_item_id").agg(F.min(place).alias("_owner_i"))
+    taken_o = taken_order_ids.toDF("order_id").distinct().withColumn("_taken_o", F.lit(True))
+    taken_i = taken_item_ids.toDF("order_item_id").distinct().withColumn("_taken_i", F.lit(True))
+    flagged = (
+        requests.join(owner_o, "order_id", "left").join(owner_i, "order_item_id", "left")
+        .join(taken_o, "order_id", "left").join(taken_i, "order_item_id", "left")
+    )
+    taken = F.coalesce("_taken_o", F.lit(False)) | F.coalesce("_taken_i", F.lit(False))
+    for owner in ("_owner_o", "_owner_i"):
+        taken = taken | F.coalesce(place > F.col(owner), F.lit(False))
+    return flagged.withColumn("taken", taken).drop("_owner_o", "_owner_i", "_taken_o", "_taken_i")
+
+
+def decide_requests(requests: DataFrame, customer_ids: DataFrame, seller_ids: DataFrame, products: DataFrame,
                     opening: DataFrame, order: tuple[str, ...] = ("request_seq",)) -> DataFrame:
     """Decide distinct sale requests in ``order``, with key checks first, then stock allocation.
 
-    * ``duplicate_key``: the order id or line id is already taken (``taken_*``,
-      one column each) or belongs to an earlier request in ``requests`` (the
-      earliest request owns a key even if it is later refused);
+    * ``duplicate_key``: the request is marked ``taken`` (see ``with_taken_keys``);
     * ``invalid_reference``: a non-NULL customer or seller id is unknown;
     * otherwise ``accepted`` or ``unavailable`` from the stock fold over the
       remaining requests against ``opening`` (product_id, opening).
@@ -318,29 +337,15 @@ def decide_requests(requests: DataFrame, taken_order_ids: DataFrame, taken_item_
     rows need: request_date, received_at, customer_id, seller_id, order_item_id, price,
     stock_before, status, total_sale, message.
     """
-    place = F.struct(*order)
-    owner_o = requests.groupBy("order_id").agg(F.min(place).alias("_owner_o"))
-    owner_i = requests.groupBy("order_item_id").agg(F.min(place).alias("_owner_i"))
-    taken_o = taken_order_ids.toDF("order_id").distinct().withColumn("_taken_o", F.lit(True))
-    taken_i = taken_item_ids.toDF("order_item_id").distinct().withColumn("_taken_i", F.lit(True))
     known_c = customer_ids.toDF("customer_id").withColumn("_known_c", F.lit(True))
     known_s = seller_ids.toDF("seller_id").withColumn("_known_s", F.lit(True))
-    flagged = (
-        requests.join(owner_o, "order_id", "left").join(owner_i, "order_item_id", "left")
-        .join(taken_o, "order_id", "left").join(taken_i, "order_item_id", "left")
-        .join(known_c, "customer_id", "left").join(known_s, "seller_id", "left")
-    )
-    duplicate = (
-        F.coalesce(F.col("_taken_o"), F.lit(False)) | F.coalesce(F.col("_taken_i"), F.lit(False))
-        | F.coalesce(place > F.col("_owner_o"), F.lit(False))
-        | F.coalesce(place > F.col("_owner_i"), F.lit(False))
-    )
+    flagged = requests.join(known_c, "customer_id", "left").join(known_s, "seller_id", "left")
     invalid = (F.col("customer_id").isNotNull() & F.col("_known_c").isNull()) | (
         F.col("seller_id").isNotNull() & F.col("_known_s").isNull()
     )
     checked = flagged.withColumn(
-        "_check", F.when(duplicate, "duplicate_key").when(invalid, "invalid_reference")
-    ).drop("_owner_o", "_owner_i", "_taken_o", "_taken_i", "_known_c", "_known_s")
+        "_check", F.when(F.col("taken"), "duplicate_key").when(invalid, "invalid_reference")
+    ).drop("taken", "_known_c", "_known_s")
     # Both the stock fold and the final join read the checked requests: store them once.
     checked = materialize(checked)
     allocated = allocate(checked.where(F.col("_check").isNull()), opening, order=order).select(
@@ -415,9 +420,7 @@ def post_sales_decisions(spark: SparkSession, path: str) -> DataFrame:
     t = load(spark, path)
     products = t.products
     return decide_requests(
-        t.sale_requests(),
-        t.raw("market_orders").select("order_id"),
-        t.raw("order_items").select("order_item_id"),
+        with_taken_keys(t.sale_requests(), t.raw("market_orders").select("order_id"), t.raw("order_items").select("order_item_id")),
         t.customers.select("customer_id"),
         t.sellers.select("seller_id"),
         products,

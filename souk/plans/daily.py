@@ -20,7 +20,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from souk.operators.posting import POSTING_CHECK_CTES, appended_lines, appended_orders, decide_requests, opening_stock, posting_walk_ctes
+from souk.operators.posting import (
+    POSTING_CHECK_CTES,
+    appended_lines,
+    appended_orders,
+    decide_requests,
+    opening_stock,
+    posting_walk_ctes,
+    with_taken_keys,
+)
 from souk.session import fresh_run_folder
 from souk.tables import completed_runs, load, write_marker
 
@@ -53,9 +61,10 @@ def post_days(spark: SparkSession, book: str, until: dt.date | None = None) -> i
         taken_orders = taken_orders.union(earlier.select("order_id"))
         taken_lines = taken_lines.union(earlier.select("order_item_id"))
     products = t.products
+    order = ("sale_day", "request_seq")
     decided = decide_requests(
-        requests, taken_orders, taken_lines, t.customers.select("customer_id"), t.sellers.select("seller_id"), products,
-        opening_stock(t.inventory, products), order=("sale_day", "request_seq"))
+        with_taken_keys(requests, taken_orders, taken_lines, order), t.customers.select("customer_id"), t.sellers.select("seller_id"),
+        products, opening_stock(t.inventory, products), order)
 
     run = f"run-{uuid.uuid4().hex}"
 

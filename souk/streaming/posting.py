@@ -1,29 +1,27 @@
-"""Sale posting on a stream: stock carried across micro-batches, restart-safe, with low-stock alerts.
-
-The request feed is read with Structured Streaming; every micro-batch is
-posted by ``foreachBatch`` with the same decision as the batch job, against:
-
-* the order and line ids taken by the stored history and by every request of
-  earlier micro-batches (the earliest request owns a key), reduced to the ids
-  that the micro-batch holds;
-* the per-product stock left by the previous micro-batch, a versioned state
-  table (``state/batch_id=k``) with one row per product.
-
-Each micro-batch writes its outputs into folders named by its batch id and
-overwrites only those, so a replay after a failure rewrites identical files
-instead of posting twice; a re-delivered copy of an already posted request is
-dropped by ``request_seq``. Spark's checkpoint records which micro-batches
-completed, so a restarted query resumes after the last one. Stock never
-returns: nothing restocks.
+"""Sale posting on a stream: keys and stock carried across micro-batches, restart-safe, with low-stock alerts.
+
+The request feed is read with Structured Streaming. Which request first used an
+order or line id is kept in Spark's state store by id, started with the ids of
+the stored history. A micro-batch looks up the ids it holds and nothing else, so
+its work follows its own size, not that of the history or of what was posted
+before. The same state drops a re-delivered copy of a request.
+
+Every micro-batch is then posted by ``foreachBatch`` with the same decision as
+the batch job, against the per-product stock left by the micro-batch before, a
+state table (``state/batch_id=k``) with one row per product. Outputs go into
+folders named by the batch id, which a replay after a failure writes again
+instead of posting twice. A restarted query resumes from Spark's checkpoint after
+the last completed micro-batch. Stock never returns: nothing restocks.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from souk.operators.posting import (
     OUTCOME_COLUMNS,
@@ -39,31 +37,64 @@ from souk.operators.posting import (
 )
 from souk.schema import SCHEMAS
 from souk.session import fresh_run_folder
-from souk.tables import load
+from souk.tables import RetailTables, load
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+KEYED_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Ids are kept in this many groups per kind; a running stream must keep the number.
+ID_GROUPS = 1024
+# Id columns checked for reuse, with the stored table that already owns ids of that kind.
+ID_KINDS = {"order_id": "market_orders", "order_item_id": "order_items"}
+HISTORY = -1
 
-def _versions(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
-    """All stored micro-batch outputs under ``folder`` with batch_id < ``before``, or None."""
-    try:
-        df = spark.read.parquet(folder)
-    except AnalysisException as error:
-        # A missing or still empty folder; anything else must not pass for "nothing posted yet".
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
-    return df.where(F.col("batch_id") < before)
 
+class IdOwners(StatefulProcessor):
+    """Remembers which request first used each id, and tells later ones that it is taken."""
 
-# Id columns checked for reuse, with the stored table that already owns ids of that kind.
-ID_KINDS = {"order_id": "market_orders", "order_item_id": "order_items"}
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.owners = handle.getMapState("owners", "id long", "request_seq long")
+        # Requests that own no id, so that their copies are known as well.
+        self.others = handle.getMapState("others", "request_seq long", "known boolean")
 
+    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
+        self.owners.updateValue((initialState["id"],), (HISTORY,))
 
-def owned_ids(t, posted: DataFrame | None, requests: DataFrame, column: str) -> DataFrame:
-    """Ids of kind ``column`` in ``requests`` that the history or earlier micro-batches own."""
-    owned = t.raw(ID_KINDS[column]).select(column)
-    if posted is not None:
-        owned = owned.unionByName(posted.select(column))
-    return owned.join(requests.select(column).distinct(), column, "left_semi")
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        kind = key[0]
+        for row in sorted(rows, key=lambda r: r["request"]["request_seq"]):
+            seq, id = row["request"]["request_seq"], row["id"]
+            if id is not None:
+                if not self.owners.containsKey((id,)):
+                    self.owners.updateValue((id,), (seq,))
+                    yield Row(kind=kind, taken=False, request=row["request"])
+                    continue
+                if self.owners.getValue((id,))[0] == seq:
+                    continue
+            if not self.others.containsKey((seq,)):
+                self.others.updateValue((seq,), (True,))
+                yield Row(kind=kind, taken=id is not None, request=row["request"])
+
+    def close(self) -> None:
+        pass
+
+
+def _grouped(rows: DataFrame):
+    """Rows with ``kind`` and ``id``, in the groups that share a part of the state."""
+    return rows.withColumn("part", F.coalesce(F.pmod("id", F.lit(ID_GROUPS)), F.lit(0))).groupBy("kind", "part")
+
+
+def first_deliveries(requests: DataFrame, t: RetailTables) -> DataFrame:
+    """Each request of the stream once per kind of id, with whether that id was ``taken`` before it.
+
+    Returns ``kind``, ``taken`` and ``request``, a struct of the request's columns.
+    """
+    used = [t.raw(table).select(F.lit(column).alias("kind"), F.col(column).alias("id")).distinct() for column, table in ID_KINDS.items()]
+    request = F.struct(*requests.columns).alias("request")
+    keys = F.explode(F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("id")) for c in ID_KINDS])).alias("key")
+    rows = requests.select(keys, request).select("key.*", "request")
+    fields = ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in requests.schema)
+    return _grouped(rows).transformWithState(
+        IdOwners(), f"kind string, taken boolean, request struct<{fields}>", "append", "none", initialState=_grouped(used[0].union(used[1])))
 
 
 class StreamPosting:
@@ -85,45 +116,28 @@ class StreamPosting:
     def _read(self, name: str, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(os.path.join(self.folder(name), f"batch_id={batch_id}"))
 
-    def state_before(self, batch_id: int) -> DataFrame:
-        """Per-product stock left by the latest earlier micro-batch (the opening stock at first)."""
-        prior = _versions(self.spark, self.folder("state"), batch_id)
-        if prior is None:
-            return self.opening
-        last = prior.agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return self.opening
-        return prior.where(F.col("batch_id") == last).drop("batch_id")
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         t = self.t
-        requests = batch.dropDuplicates(["request_seq"])
-        posted = _versions(self.spark, self.folder("decisions"), batch_id)
-        if posted is not None:
-            requests = requests.join(posted.select("request_seq"), "request_seq", "left_anti")
-        requests = requests.checkpoint(eager=True)
-        taken_o = owned_ids(t, posted, requests, "order_id")
-        taken_i = owned_ids(t, posted, requests, "order_item_id")
-        stock = self.state_before(batch_id)
+        # Read once: a second pass would look everything up in the state again.
+        delivered = batch.checkpoint(eager=True)
+        taken = delivered.where("taken").select(F.col("request.request_seq")).distinct().withColumn("taken", F.lit(True))
+        requests = delivered.where(F.col("kind") == "order_id").select("request.*").join(taken, "request_seq", "left")
+        stock = self._read("state", batch_id - 1) if batch_id else self.opening
         decisions = decide_requests(
-            requests, taken_o, taken_i, t.customers.select("customer_id"), t.sellers.select("seller_id"),
-            self.products, stock,
-        )
+            requests, t.customers.select("customer_id"), t.sellers.select("seller_id"), self.products, stock)
         self._write(decisions, "decisions", batch_id)
         decided = self._read("decisions", batch_id)
         self._write(appended_orders(decided), "new_market_orders", batch_id)
         self._write(appended_lines(decided), "new_order_items", batch_id)
-        taken = decided.where(F.col("status") == "accepted").groupBy("product_id").agg(
-            F.sum("quantity").alias("taken")
-        )
-        state = stock.join(taken, "product_id", "left").select(
-            "product_id", (F.col("opening") - F.coalesce(F.col("taken"), F.lit(0))).cast("int").alias("opening")
+        sold = decided.where(F.col("status") == "accepted").groupBy("product_id").agg(F.sum("quantity").alias("sold"))
+        state = stock.join(sold, "product_id", "left").select(
+            "product_id", (F.col("opening") - F.coalesce(F.col("sold"), F.lit(0))).cast("int").alias("opening")
         )
         self._write(state, "state", batch_id)
+        # At most one row per inventory row: the first request that took it below the threshold.
         alerts = first_crossings(decided, t.inventory, self.opening, self.below)
-        earlier = _versions(self.spark, self.folder("alerts"), batch_id)
-        if earlier is not None:
-            alerts = alerts.join(earlier.select("inventory_id"), "inventory_id", "left_anti")
+        if batch_id:
+            alerts = self._read("alerts", batch_id - 1).union(alerts).groupBy("inventory_id").agg(F.min("alert_seq").alias("alert_seq"))
         self._write(alerts, "alerts", batch_id)
 
 
@@ -133,20 +147,26 @@ def run_posting_stream(spark: SparkSession, path: str, run: str, source: str | N
     """Stream the request feed through the posting ``step`` until all available input is posted.
 
     ``source`` is the feed location (a folder or a glob of files); by default
-    the landed ``sale_requests`` table under ``path``. Calling this again with
-    the same ``run`` resumes from its checkpoint.
+    the landed ``sale_requests`` table. Calling this again with the same ``run``
+    resumes from its checkpoint.
     """
     post = step(spark, path, run, below)
     reader = spark.readStream.schema(SCHEMAS["sale_requests"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source or os.path.join(path, "sale_requests*.parquet"))
-    query = (
-        stream.writeStream.foreachBatch(post)
-        .option("checkpointLocation", os.path.join(run, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
+    stream = reader.parquet(source or os.path.join(post.t.root, "sale_requests*.parquet"))
+    before = spark.conf.get(STATE_STORE)
+    # A query takes its settings when it starts; state by id needs the keyed store.
+    spark.conf.set(STATE_STORE, KEYED_STORE)
+    try:
+        query = (
+            first_deliveries(stream, post.t).writeStream.foreachBatch(post)
+            .option("checkpointLocation", os.path.join(run, "checkpoint"))
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
     return post
 
@@ -172,9 +192,9 @@ def stream_alert_rows(spark: SparkSession, path: str, run: str, below: int = 10)
         "product_id", "quantity", F.lit(True).alias("accepted")
     )
     closing = reduce_inventory(t.inventory, accepted).select("inventory_id", F.col("stock").alias("closing_stock"))
-    crossings = spark.read.parquet(os.path.join(run, "alerts")).groupBy("inventory_id").agg(
-        F.min("alert_seq").alias("alert_seq")
-    )
+    alerts = spark.read.parquet(os.path.join(run, "alerts"))
+    # Every micro-batch stores the alerts so far; the last one has them all.
+    crossings = alerts.groupBy("inventory_id").agg(F.min("alert_seq").alias("alert_seq"))
     return low_stock_rows(t.inventory, closing, crossings, below)
 
 

@@ -174,17 +174,6 @@ def test_stream_matches_reference_on_split_feed(spark, data_root, tmp_path):
     assert_same(alerts, con, STREAM_LOW_STOCK_ALERTS_SQL)
 
 
-def test_owned_ids_are_those_of_the_micro_batch(spark, make_tables):
-    from souk.streaming.posting import owned_ids
-    from souk.tables import load
-
-    folder = make_tables(market_orders=[(i, DAY, 1, 1, "Completed") for i in (5, 17, 18, 250, 4000)])
-    requests = spark.createDataFrame([(17,), (17,), (252,), (99,), (None,)], "order_id long")
-    posted = spark.createDataFrame([(99,), (100,)], "order_id long")
-    assert {r.order_id for r in owned_ids(load(spark, folder), posted, requests, "order_id").collect()} == {17, 99}
-    assert {r.order_id for r in owned_ids(load(spark, folder), None, requests, "order_id").collect()} == {17}
-
-
 def test_posting_steps_store_what_they_return(spark, make_tables, tmp_path):
     from souk.operators.posting import append_sales, decrement_inventory
 
