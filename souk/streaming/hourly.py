@@ -16,14 +16,18 @@ from souk.session import fresh_run_folder
 from souk.streaming.posting import StreamPosting, run_posting_stream
 
 
+# The clock hour of arrival as stored. date_trunc would pass through the session's time zone, which may skip an hour.
+HOUR = "received_at - make_dt_interval(0, 0, minute(received_at), extract(SECOND FROM received_at))"
+
+
 class HourlyPosting(StreamPosting):
     """The posting step, which also stores each micro-batch's additions per hour and status."""
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         super().__call__(batch, batch_id)
-        added = self._read("decisions", batch_id).groupBy(F.date_trunc("hour", "received_at").alias("hour_start"), "status").agg(
+        added = self._read("decisions", batch_id).groupBy(F.expr(HOUR).alias("hour_start"), "status").agg(
             F.count("*").alias("requests"), F.sum("quantity").alias("units"), F.sum(line_amount("quantity", "price")).alias("amount"))
-        self._write(added.withColumn("hour_start", F.col("hour_start").cast("timestamp_ntz")), "hours", batch_id)
+        self._write(added, "hours", batch_id)
 
 
 def hourly_sales(spark: SparkSession, run: str) -> DataFrame:

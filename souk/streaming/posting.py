@@ -41,36 +41,45 @@ from souk.tables import RetailTables, load
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 KEYED_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# Ids are kept in this many groups per kind; a running stream must keep the number.
-ID_GROUPS = 1024
+# The history's ids are kept as blocks of this many bits, spread over so many groups; a running stream must keep both.
+BLOCK, ID_GROUPS = 1024, 1024
 # Id columns checked for reuse, with the stored table that already owns ids of that kind.
 ID_KINDS = {"order_id": "market_orders", "order_item_id": "order_items"}
-HISTORY = -1
 
 
 class IdOwners(StatefulProcessor):
     """Remembers which request first used each id, and tells later ones that it is taken."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
+        self.history = handle.getMapState("history", "block long", "used binary")
         self.owners = handle.getMapState("owners", "id long", "request_seq long")
         # Requests that own no id, so that their copies are known as well.
         self.others = handle.getMapState("others", "request_seq long", "known boolean")
 
     def handleInitialState(self, key, initialState: Row, timerValues) -> None:
-        self.owners.updateValue((initialState["id"],), (HISTORY,))
+        used = sum(1 << place for place in initialState["places"])
+        self.history.updateValue((initialState["block"],), (used.to_bytes(BLOCK // 8, "little"),))
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        kind = key[0]
+        kind, blocks = key[0], {}
+
+        def in_history(id: int) -> bool:
+            block, place = divmod(id, BLOCK)
+            if block not in blocks:
+                found = self.history.getValue((block,))
+                blocks[block] = int.from_bytes(found[0], "little") if found else 0
+            return bool(blocks[block] >> place & 1)
+
         for row in sorted(rows, key=lambda r: r["request"]["request_seq"]):
             seq, id = row["request"]["request_seq"], row["id"]
-            if id is not None:
-                if not self.owners.containsKey((id,)):
+            owner = None
+            if id is not None and not in_history(id):
+                owner = self.owners.getValue((id,))
+                if owner is None:
                     self.owners.updateValue((id,), (seq,))
                     yield Row(kind=kind, taken=False, request=row["request"])
                     continue
-                if self.owners.getValue((id,))[0] == seq:
-                    continue
-            if not self.others.containsKey((seq,)):
+            if (owner is None or owner[0] != seq) and not self.others.containsKey((seq,)):
                 self.others.updateValue((seq,), (True,))
                 yield Row(kind=kind, taken=id is not None, request=row["request"])
 
@@ -79,8 +88,8 @@ class IdOwners(StatefulProcessor):
 
 
 def _grouped(rows: DataFrame):
-    """Rows with ``kind`` and ``id``, in the groups that share a part of the state."""
-    return rows.withColumn("part", F.coalesce(F.pmod("id", F.lit(ID_GROUPS)), F.lit(0))).groupBy("kind", "part")
+    """Rows with ``kind`` and ``block``, in the groups that share a part of the state."""
+    return rows.withColumn("part", F.coalesce(F.pmod("block", F.lit(ID_GROUPS)), F.lit(0))).groupBy("kind", "part")
 
 
 def first_deliveries(requests: DataFrame, t: RetailTables) -> DataFrame:
@@ -88,13 +97,15 @@ def first_deliveries(requests: DataFrame, t: RetailTables) -> DataFrame:
 
     Returns ``kind``, ``taken`` and ``request``, a struct of the request's columns.
     """
-    used = [t.raw(table).select(F.lit(column).alias("kind"), F.col(column).alias("id")).distinct() for column, table in ID_KINDS.items()]
+    block, place = F.expr(f"(id - pmod(id, {BLOCK})) div {BLOCK}").alias("block"), F.pmod("id", F.lit(BLOCK)).alias("place")
+    used = [t.raw(table).select(F.lit(column).alias("kind"), F.col(column).alias("id")) for column, table in ID_KINDS.items()]
+    history = used[0].union(used[1]).groupBy("kind", block).agg(F.collect_set(place).alias("places"))
     request = F.struct(*requests.columns).alias("request")
     keys = F.explode(F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("id")) for c in ID_KINDS])).alias("key")
-    rows = requests.select(keys, request).select("key.*", "request")
+    rows = requests.select(keys, request).select("key.*", "request").withColumn("block", block)
     fields = ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in requests.schema)
     return _grouped(rows).transformWithState(
-        IdOwners(), f"kind string, taken boolean, request struct<{fields}>", "append", "none", initialState=_grouped(used[0].union(used[1])))
+        IdOwners(), f"kind string, taken boolean, request struct<{fields}>", "append", "none", initialState=_grouped(history))
 
 
 class StreamPosting:

@@ -82,3 +82,16 @@ def test_accuracy_uses_the_forecast_of_the_cutoff(spark, data_root):
             f = forecast[r.product_id]
             assert r.forecast_units == pytest.approx(f.forecast_demand)
             assert r.stock_target == pytest.approx(f.forecast_demand + f.safety_stock)
+
+
+def test_hours_are_those_of_the_clock(spark, make_tables):
+    """An hour that a time zone skips in spring is one like any other."""
+    arrivals = [dt.datetime(2024, 3, 10, 2, 30, 1, 5), dt.datetime(2024, 3, 10, 2, 59, 59, 999999), dt.datetime(2024, 3, 10, 3, 0)]
+    folder = make_tables(sale_requests=[(i, D(2024, 3, 10), at, i, None, None, i, 1, 1) for i, at in enumerate(arrivals)])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = {r["hour_start"]: r["requests"] for r in hourly.stream_hourly_sales(spark, folder).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert found == {dt.datetime(2024, 3, 10, 2): 2, dt.datetime(2024, 3, 10, 3): 1}
