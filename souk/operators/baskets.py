@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from souk.functions.ranking import materialize
+from souk.functions.ranking import materialize, row_number_global
 from souk.tables import RetailTables, load
 
 
@@ -60,14 +60,15 @@ JOIN products pa ON pa.product_id = product_a JOIN products pb ON pb.product_id
 """
 
 
-def recommend_products(spark: SparkSession, path: str, n: int = 5, similar: int = 20) -> DataFrame:
+def recommend_products(spark: SparkSession, path: str, n: int = 5, similar: int | None = 20) -> DataFrame:
     """For every customer, up to ``n`` products that the customer has not bought, best first.
 
     Two products are alike by the cosine of their baskets. A product's score
     for a customer is the sum of its likeness to what the customer bought, over
-    each bought product's ``similar`` most alike ones. Best sellers fill up
-    with score 0, so new customers get some as well. Ties go to the smaller
-    product id.
+    each bought product's ``similar`` most alike ones, which keeps chance
+    encounters out; None counts them all. The best sellers that the customer lacks
+    fill up with score 0, so everyone gets ``n`` products unless fewer are left to
+    buy. Ties go to the smaller product id.
     """
     t = load(spark, path)
     baskets = _baskets(t)
@@ -75,14 +76,17 @@ def recommend_products(spark: SparkSession, path: str, n: int = 5, similar: int
     pairs = _pairs(baskets).select("product_a", "product_b", likeness)
     both = pairs.union(pairs.select("product_b", "product_a", "likeness")).toDF("product_id", "other", "likeness")
     nearest = Window.partitionBy("product_id").orderBy(F.desc("likeness"), "other")
-    alike = both.withColumn("nth", F.row_number().over(nearest)).where(F.col("nth") <= similar).drop("nth")
+    alike = both if similar is None else both.withColumn("nth", F.row_number().over(nearest)).where(F.col("nth") <= similar).drop("nth")
 
     owners = t.orders("customer_id", where=F.col("customer_id").isNotNull())
     bought = materialize(baskets.join(owners, "order_id").select("customer_id", "product_id").distinct())
     learned = bought.join(alike, "product_id").select("customer_id", F.col("other").alias("product_id"), "likeness")
-    best = [r[0] for r in baskets.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").limit(n).collect()]
-    popular = t.customers.select(
-        "customer_id", F.explode(F.array(*map(F.lit, best)).cast("array<bigint>")).alias("product_id"), F.lit(0.0).alias("likeness"))
+    sold = t.products.select("product_id").join(baskets.groupBy("product_id").count(), "product_id", "left")
+    best = row_number_global(sold.select("product_id", F.coalesce("count", F.lit(0)).alias("sold")), [F.desc("sold"), F.col("product_id")], "place")
+    # A customer who bought b products lacks at least n of the n + b best sellers.
+    owned = t.customers.select("customer_id").join(bought.groupBy("customer_id").count(), "customer_id", "left")
+    places = owned.select("customer_id", F.explode(F.sequence(F.lit(1), F.coalesce("count", F.lit(0)) + n)).alias("place"))
+    popular = places.join(best, "place").select("customer_id", "product_id", F.lit(0.0).alias("likeness"))
     scored = (
         learned.union(popular).groupBy("customer_id", "product_id").agg(F.round(F.sum("likeness"), 6).alias("score"))
         .join(bought, ["customer_id", "product_id"], "left_anti").join(t.customers.select("customer_id"), "customer_id", "left_semi")

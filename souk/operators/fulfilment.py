@@ -450,3 +450,40 @@ SELECT order_id, issue, CAST(amt AS DECIMAL(38,2)) AS order_amount FROM (
   UNION ALL SELECT *, 'completed_not_shipped' FROM s WHERE status = 'completed' AND shipped = 0
   UNION ALL SELECT *, 'paid_twice' FROM s WHERE paid > 1 AND refunded = 0)
 """
+
+
+def shipping_backlog(spark: SparkSession, path: str, as_of: str = "2024-12-31") -> DataFrame:
+    """Orders placed and shipped on each day up to ``as_of``, and how many were waiting at its end.
+
+    An order waits from its date until its first dated shipment. One without any
+    shipment waits on while it is in progress, and counts nowhere otherwise, as does
+    one whose shipments are all undated.
+    """
+    t = load(spark, path)
+    last = F.lit(as_of).cast("date")
+    shipped = t.raw("shipments").where("order_id is not null").groupBy("order_id").agg(
+        F.min("shipping_date").alias("shipped_on"), F.lit(True).alias("has_shipment"))
+    in_progress = F.lower(F.replace("order_status", F.lit(" "), F.lit(""))) == "inprogress"
+    orders = t.orders("order_id", "order_date", "order_status", where=F.col("order_date") <= last).join(shipped, "order_id", "left").where(
+        F.col("shipped_on").isNotNull() | (F.col("has_shipment").isNull() & in_progress))
+    # Each order adds one to the day it was placed and one to the day its wait ended.
+    placed = orders.select(F.col("order_date").alias("day"), F.lit(1).alias("placed"), F.lit(0).alias("shipped"))
+    ended = orders.where("shipped_on is not null").select(F.greatest("order_date", "shipped_on"), F.lit(0), F.lit(1))
+    per_day = placed.union(ended).where(F.col("day") <= last).groupBy("day").agg(F.sum("placed").alias("placed"), F.sum("shipped").alias("shipped"))
+    # One row per calendar day: short, however many orders there are.
+    days = per_day.agg(F.min("day").alias("first")).where("first is not null").select(F.explode(F.sequence("first", last)).alias("day"))
+    counts = days.join(per_day, "day", "left").select("day", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("placed", "shipped")])
+    return counts.withColumn("waiting", F.sum(F.col("placed") - F.col("shipped")).over(Window.orderBy("day")))
+
+
+SHIPPING_BACKLOG_SQL = """
+WITH o AS (SELECT DISTINCT order_id, order_date, order_status FROM market_orders WHERE order_date <= DATE '2024-12-31'),
+s AS (SELECT order_id, min(shipping_date) AS shipped_on FROM shipments WHERE order_id IS NOT NULL GROUP BY 1),
+w AS (SELECT o.order_date AS placed_on, CASE WHEN s.shipped_on IS NOT NULL THEN greatest(o.order_date, s.shipped_on) END AS ended_on
+      FROM o LEFT JOIN s ON s.order_id = o.order_id
+      WHERE s.shipped_on IS NOT NULL OR (s.order_id IS NULL AND lower(replace(o.order_status, ' ', '')) = 'inprogress')),
+d AS (SELECT CAST(day AS DATE) AS day FROM (SELECT unnest(generate_series((SELECT min(placed_on) FROM w), DATE '2024-12-31', INTERVAL 1 DAY)) AS day))
+SELECT day, (SELECT count(*) FROM w WHERE placed_on = day) AS placed, (SELECT count(*) FROM w WHERE ended_on = day) AS shipped,
+       (SELECT count(*) FROM w WHERE placed_on <= day AND (ended_on IS NULL OR ended_on > day)) AS waiting
+FROM d
+"""

@@ -61,9 +61,9 @@ def test_recommendations_follow_shared_baskets(spark, make_tables):
                      (5, 3, None, 1, M("1.00")), (6, None, 2, 1, M("1.00"))],
     )
     got = {(r.customer_id, r.rank): (r.product_id, r.score) for r in recommend_products(spark, folder, n=2).collect()}
-    # Customer 1 has bought both best sellers and everything like them.
+    # Customer 1 has bought the best sellers and everything like them, and gets what is left.
     assert got == {
-        (2, 1): (2, round(1 / 2**0.5, 6)), (3, 1): (1, 0.0), (3, 2): (2, 0.0), (9, 1): (1, 0.0), (9, 2): (2, 0.0),
+        (1, 1): (3, 0.0), (2, 1): (2, round(1 / 2**0.5, 6)), (2, 2): (3, 0.0), (3, 1): (1, 0.0), (3, 2): (2, 0.0), (9, 1): (1, 0.0), (9, 2): (2, 0.0),
     }
 
 
