@@ -257,25 +257,30 @@ def _overruled_hints(hosted: DataFrame) -> DataFrame:
 
 def _main(text: str, wording: list[int] | None, slots: list[int] | None, overruled: list[int] | None) -> str:
     page = parsed(text)
-    fixed = set() if wording is None else set(wording)
-    if slots is None:  # no template: the page's own elements are its slots
-        lifted = _overruled(_amounts(page, None, fixed))
-        aside = {h for b in page.blocks for s in b for h in s.hints} - lifted
-    else:
-        aside = set(slots)
-        if overruled is not None and all(any(h in aside for h in hints) for hints in page.articles):
-            aside -= set(overruled)
+    fixed, known, lifted = (set() if keys is None else set(keys) for keys in (wording, slots, overruled))
+    # The host's pages have judged the elements that recur on them.
+    if not all(any(h in known for h in hints) for hints in page.articles):
+        lifted = set()
+    aside = {h for b in page.blocks for s in b for h in s.hints} - lifted
+    # The others are judged by this page alone, by the text that is left.
+    own: Counter = Counter()
+    for hints, n in _amounts(page, None, fixed).items():
+        if aside.isdisjoint(known.intersection(hints)):
+            own[tuple(h for h in hints if h not in known)] += n
+    aside -= _overruled(own)
     kept = (_text([s for s in b if aside.isdisjoint(s.hints)]) for b in page.blocks if not fixed or _key(_text(b)) not in fixed)
     return "\n".join(t for t in kept if t)
 
 
-def main_text(pages: DataFrame, min_pages: int = 5, url: str = "url", page: str = "html") -> DataFrame:
-    """Replace the page by ``text``: its main text, one line per block.
+def main_text(pages: DataFrame, min_pages: int = 5, url: str = "url", page: str = "html", out: str = "text") -> DataFrame:
+    """Replace the page by ``out``: its main text, one line per block.
 
     NULL and empty pages have an empty text; pages without a readable host form
     a host of their own; repeated rows are each extracted. An empty table gives
-    no rows. Other columns stay.
+    no rows. Other columns stay; a column that is named like ``out`` already is an error.
     """
+    if out in pages.columns and out != page:
+        raise ValueError(f"the pages have a column {out}; name another with out=")
     hosted = pages.select(F.struct("*").alias("row"), _host(F.col(url)).alias("host"), F.coalesce(F.col(page), F.lit("")).alias("html"))
     found = store(templates(hosted.select("host", "html"), min_pages), "templates")
     overruled = _overruled_hints(hosted.select("host", "html").join(found, "host"))
@@ -285,8 +290,8 @@ def main_text(pages: DataFrame, min_pages: int = 5, url: str = "url", page: str
     def extracted(texts: pd.Series, wording: pd.Series, slots: pd.Series, overruled: pd.Series) -> pd.Series:
         return pd.Series([_main(*row) for row in zip(texts, wording, slots, overruled)], dtype=object)
 
-    kept = [F.col("row")[c].alias(c) for c in pages.columns if c not in (page, "text")]
-    return hosted.join(found, "host", "left").select(*kept, extracted("html", "wording", "slots", "overruled").alias("text"))
+    kept = [F.col("row")[c].alias(c) for c in pages.columns if c not in (page, out)]
+    return hosted.join(found, "host", "left").select(*kept, extracted("html", "wording", "slots", "overruled").alias(out))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

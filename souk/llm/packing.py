@@ -11,9 +11,10 @@ numbers into places, so no step looks at all pieces at once.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,23 @@ from souk.llm.bpe import vocabulary
 from souk.llm.common import read, store
 
 
+# The vocabulary's special tokens. Their names in a text are those tokens.
+SPECIAL = {"<|endoftext|>": 50256}
+
+
+def encoder(path: str, special: dict[str, int]) -> Callable[[str], list[int]]:
+    """Token ids of a text, with the names of ``special`` tokens read as such."""
+    plain, names = vocabulary(path).part, re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")")
+
+    def encode(text: str) -> list[int]:
+        if not any(name in text for name in special):
+            return plain(text)
+        pieces = names.split(text)
+        return [i for odd, piece in enumerate(pieces) for i in ([special[piece]] if odd % 2 else plain(piece))]
+
+    return encode
+
+
 def cuts(tokens: int, capacity: int, shortest: int) -> list[int]:
     """Piece lengths of a document: full sequences, then halvings of the capacity, then a tail."""
     full, rest = divmod(tokens, capacity)
@@ -38,13 +56,13 @@ def cuts(tokens: int, capacity: int, shortest: int) -> list[int]:
 
 
 def pack(documents: DataFrame, tokenizer: str, capacity: int = 2048, shortest: int = 64, end: int = 1,
-         id: str = "doc_id", text: str = "text") -> DataFrame:
+         id: str = "doc_id", text: str = "text", special: dict[str, int] = SPECIAL) -> DataFrame:
     """Place every token of every document in a sequence of at most ``capacity`` tokens.
 
     ``tokenizer`` is a file of byte-level BPE ranks; ``end`` closes each
-    document. Returns one row per piece: ``id``, ``start`` (tokens of the
-    document before it), ``length``, ``ids_crc32``, ``doc_tokens``,
-    ``sequence_id`` and ``offset``. Pieces fill a sequence from 0 without gaps.
+    document; names of ``special`` tokens in a text are those tokens. Returns one
+    row per piece: ``id``, ``start`` (tokens of the document before it), ``length``,
+    ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and ``offset``. Pieces fill a sequence from 0 without gaps.
     At most one sequence per class is short of pieces; those last pieces are
     shared out among sequences of their own. NULL and empty texts are one
     closing token; repeated rows are packed each. An empty table gives no rows.
@@ -54,7 +72,7 @@ def pack(documents: DataFrame, tokenizer: str, capacity: int = 2048, shortest: i
     schema = f"id {ids}, start long, length long, ids_crc32 long, doc_tokens long, worker int, nth long"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, worker, seen = vocabulary(tokenizer).part, TaskContext.get().partitionId(), Counter()
+        encode, worker, seen = encoder(tokenizer, special), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part, rows, owners = batch.slice(first, 256), [], []

@@ -48,15 +48,16 @@ def test_columns(spark, folder):
 @pytest.mark.parametrize("capacity", [2048, 100])
 def test_sequences_hold_every_token_once(spark, folder, capacity):
     path = os.path.join(folder, "byte_bpe_50k.tiktoken")
-    texts = ODD + [words(5 * i % 997, i) for i in range(300)]
+    texts = ODD + [words(5 * i % 997, i) for i in range(300)] + ["a <|endoftext|> b", "<|endoftext|>" * 3, "<|endoftext| >  \n<|endoftext|>\n x"]
+    library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     rows = packing.pack(documents(spark, texts), path, capacity=capacity).collect()
-    known, pieces, sequences = bpe.vocabulary(path), defaultdict(list), defaultdict(list)
+    pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         pieces[r["doc_id"]].append(r)
         sequences[r["sequence_id"]].append(r)
     assert len(pieces) == len(texts)
     for i, text in enumerate(texts, 1):
-        ids, at = np.array([*known.part(text or ""), 1], "<u4"), 0
+        ids, at = np.array([*library.encode(text or "", add_special_tokens=False).ids, 1], "<u4"), 0
         for r in sorted(pieces[i], key=lambda r: r["start"]):
             assert r["start"] == at and r["doc_tokens"] == len(ids)
             assert r["ids_crc32"] == zlib.crc32(ids[at : at + r["length"]].tobytes())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from souk.llm import main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T{0}</title><style>p {{}}</style></head><body><nav><a href="/">Home</a></nav>
@@ -42,3 +44,23 @@ def test_template_wording_inside_the_article_and_comments_as_articles(spark):
     page = ('<article><h1>Story {0}</h1><p>Read on below</p><p>Text {0}</p></article>'
             '<section id="comments"><article><p>Nice {0}</p></article></section><article class="comment" id="comment-{0}">So {0}</article>')
     assert texts(spark, [("http://c.example/", page.format(i)) for i in range(8)]) == [f"Story {i}\nText {i}" for i in range(8)]
+
+
+@pytest.mark.parametrize("own_names", [False, True])
+def test_equal_pages_give_equal_text_on_hosts_of_any_size(spark, own_names):
+    """Menus, adverts and comments go, also where every page has class names of its own."""
+    page = ('<div class="menu{1}"><a href="/">Home</a> <a href="/x">More {0}</a></div><h1>Story {0}</h1><p>' + "A long line of story {0}. " * 5
+            + '</p><div class="advert{1}">Buy {0} now</div><div class="comments{1}"><p>Nice {0}!</p></div>')
+    names = "abcdefghijklmnopqrstuvwxyz"
+    made = lambda i: page.format(i, " " + names[i % 26] + names[i // 26 % 26] if own_names else "")
+    sizes = (4, 8, 300)
+    pages = [(f"http://h{n}.example/{i}", made(i)) for n in sizes for i in range(n)]
+    story = " ".join(["A long line of story {0}."] * 5)
+    assert texts(spark, pages) == [f"Story {i}\n{story.format(i)}" for n in sizes for i in range(n)]
+
+
+def test_a_column_named_text(spark):
+    pages = spark.createDataFrame([(1, "http://a.example/", "<p>Body", "kept")], "page_id long, url string, html string, text string")
+    with pytest.raises(ValueError):
+        main_text.main_text(pages)
+    assert main_text.main_text(pages, out="main").first().asDict() == {"page_id": 1, "url": "http://a.example/", "text": "kept", "main": "Body"}
