@@ -78,27 +78,46 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+# Longer words are no context.
+LONGEST_WORD = 80
+
+
 def _key(value: str) -> int:
     return int.from_bytes(hashlib.blake2b(value.encode(), digest_size=8).digest(), "big", signed=True)
 
 
 def _seeds(text: str) -> list[tuple[str, str, int]]:
-    """The word before, the word after and the key of each value in a known format."""
+    """The word before, the word after and the key of each value in a known format.
+
+    A neighbour of more than ``LONGEST_WORD`` characters is no word that could
+    announce anything, so such a value teaches no pattern.
+    """
+    known = known_spans(text)
+    if not known:
+        return []
+    starts, ends = zip(*(m.span() for m in _WORD.finditer(text)))
     made = []
-    for _, start, end in known_spans(text):
-        before, after = text[max(0, start - 80) : start].split(), text[end : end + 80].split()
-        made.append((before[-1].lower() if before else "", after[0].lower() if after else "", _key(text[start:end])))
+    for _, start, end in known:
+        # A value may be part of a word; the rest of the word is then its neighbour.
+        i = bisect.bisect_left(starts, start) - 1
+        j = bisect.bisect_right(ends, end)
+        before = (starts[i], min(ends[i], start)) if i >= 0 else (0, 0)
+        after = (max(starts[j], end), ends[j]) if j < len(ends) else (0, 0)
+        if max(before[1] - before[0], after[1] - after[0]) <= LONGEST_WORD:
+            made.append((text[slice(*before)].lower(), text[slice(*after)].lower(), _key(text[start:end])))
     return made
 
 
 class _Slots:
     """Finds what stands in the slots of patterns, given as before -> after -> (number, seeds).
 
-    A pattern is given up once as many other values as seeds were found in its
-    slot: it cannot be trusted any more, and the values found so far prove it.
+    Every pattern is looked for by itself: its slot ends where its own second word
+    first follows, whatever else stands between. A pattern is given up once as many
+    other values as seeds were found in its slot: it cannot be trusted any more, the
+    values found so far prove it, and no other pattern notices.
     """
 
-    def __init__(self, patterns: dict[str, dict[str, tuple[int, int]]], max_words: int):
+    def __init__(self, patterns: dict[str, dict[str, tuple[int, int]]], max_words: int | None):
         self.patterns = {before: dict(afters) for before, afters in patterns.items()}
         self.max_words = max_words
         self.others: dict[int, set[int]] = {}
@@ -121,13 +140,15 @@ class _Slots:
             afters = self.patterns.get(before)
             if not afters:
                 continue
-            for j in range(i + 1, min(i + 1 + self.max_words, len(words))):
+            met = set()
+            for j in range(i + 1, len(words) if self.max_words is None else min(i + 1 + self.max_words, len(words))):
                 if j > i + 1 and low[j] == before:
                     break  # the slot starts anew
                 trail = len(words[j]) - len(words[j].rstrip(_TRAIL))
                 after = words[j][-trail:] if trail else low[j + 1] if j + 1 < len(low) else ""
-                if after not in afters:
+                if after not in afters or after in met:
                     continue
+                met.add(after)
                 start, end = places[i + 1][0] + skipped, places[j][1] - trail
                 at = bisect.bisect_left(covered, (end,)) - 1
                 if start < end and (at < 0 or covered[at][1] <= start):
@@ -138,7 +159,6 @@ class _Slots:
                     made.append((number, value, "context", start, end))
                     if len(others) >= seeds:
                         del afters[after]
-                break
         return made
 
 
@@ -164,7 +184,7 @@ def _trusted(slots: DataFrame, patterns: DataFrame, rounds: int, min_confidence:
     return confident.where(F.col("confidence") >= min_confidence).select("pattern").distinct()
 
 
-def personal_data(documents: DataFrame, rounds: int = 3, min_confidence: float = 0.8, max_words: int = 8,
+def personal_data(documents: DataFrame, rounds: int = 3, min_confidence: float = 0.8, max_words: int | None = 8,
                   id: str = "doc_id", text: str = "text") -> DataFrame:
     """All personal data of every document.
 
@@ -173,7 +193,7 @@ def personal_data(documents: DataFrame, rounds: int = 3, min_confidence: float =
     of kind "context" that stand in a trusted pattern, by start). A span is
     (kind, start, end) in code points, the end exclusive. A pattern needs more
     different known values than others and ``min_confidence`` mean trust; what
-    stands in it has up to ``max_words`` words. NULL and empty texts have no
+    stands in it has up to ``max_words`` words, or any number if that is None. NULL and empty texts have no
     spans; repeated rows are reported each. An empty table gives no rows. Other
     columns are ignored.
     """

@@ -92,3 +92,26 @@ def test_redaction(spark):
     assert made.columns == docs.columns
     assert {r["doc_id"]: r["text"] for r in made.collect()} == {1: "mail <email> now", 2: None, 3: "", 4: "plain"}
     assert pii.redact(documents(spark, [])).count() == 0
+
+
+def test_any_split_gives_the_same_spans(spark):
+    """Patterns that fail early in one task must not change what others find."""
+    # Invented numbers. "code _ end" is reliable; "code _ or" encloses more words than numbers and stands before it.
+    texts = [f"code +1 555 010 {1000 + i} end" for i in range(30)] + [f"code +1 555 011 {1000 + i} or" for i in range(3)]
+    texts += [f"code w{i} or X{i}-77 end" for i in range(4)] + ["code 55-A end"] + ["x" * 500 + " +1 555 010 1234 " + "y" * 500] * 3
+    docs = documents(spark, texts)
+
+    def found(rows):
+        return {r["doc_id"]: r["found"] for r in pii.personal_data(rows).collect()}
+
+    once = found(docs.coalesce(1))
+    assert once[38] and len(once) == len(texts)
+    assert once == found(docs.orderBy("doc_id", ascending=False).coalesce(1)) == found(docs.repartition(8)) == found(docs.repartition(64))
+
+
+def test_long_identifiers(spark):
+    # Invented identifiers of eleven parts.
+    long = " ".join(f"{i:02d}" for i in range(11))
+    docs = documents(spark, [f"reach: ann{i}@example.org today" for i in range(20)] + [f"reach: {long} today"])
+    assert not pii.personal_data(docs).where("doc_id = 21 and size(found) > 0").count()
+    assert pii.personal_data(docs, max_words=None).where("doc_id = 21 and size(found) = 1").count()
