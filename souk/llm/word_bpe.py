@@ -30,7 +30,7 @@ from souk.llm.bpe import WHITE
 from souk.llm.common import read
 
 # Strings kept with their tokens, and the longest string kept.
-KNOWN_STRINGS, KNOWN_LENGTH = 1 << 20, 64
+KNOWN_STRINGS, KNOWN_LENGTH = 1 << 19, 64
 # Letters before this one are composed and have one lower-case form each.
 PAST_LATIN = "\u0250"
 SPLIT = re.compile(f"[^{WHITE}]+")
