@@ -60,6 +60,14 @@ class RetailTables:
     book: str | None = None
     runs: tuple[str, ...] = ()
 
+    def with_runs(self, runs: list[str]) -> RetailTables:
+        """The same tables with only these runs of the sales book."""
+        return replace(self, runs=tuple(runs))
+
+    def without_runs(self) -> RetailTables:
+        """The history alone."""
+        return self.with_runs([])
+
     def posted(self, name: str) -> DataFrame:
         """What the completed runs of the sales book stored under ``name``."""
         return self.spark.read.parquet(os.path.join(self.book, name)).where(F.col("run").isin(*self.runs))

@@ -11,7 +11,7 @@ from compare import assert_same, duck_connection
 
 from souk.operators.customers import unique_customer_count
 from souk.operators.products import top_selling_products
-from souk.plans import daily
+from souk.plans import cube, daily
 from souk.plans.build import build_retail_tables
 from souk.plans.posting import post_sales
 from souk.tables import load
@@ -82,3 +82,32 @@ def test_reports_see_all_posted_days_and_no_unfinished_run(spark, folder, tmp_pa
 def test_equals_reference(spark, data_root):
     folder = os.path.join(data_root, "odd")
     assert_same(daily.post_sales_by_day(spark, folder), duck_connection(folder), daily.POST_SALES_BY_DAY_SQL)
+
+
+def test_summary_follows_the_book(spark, make_tables, tmp_path):
+    """Updates in any split equal a full count, also where a new sale brings an order that old lines named already."""
+    tables = dict(
+        categories=[(1, "Home"), (2, "Toys")], customers=[(1, "Ann", "Lee", "Ohio")], sellers=[(1, "S", "USA")],
+        products=[(1, "Desk", Decimal("10.00"), None, 1), (2, "Lamp", Decimal("3.00"), None, 2)],
+        inventory=[(1, 1, 100, 1, DAYS[0]), (2, 2, 100, 1, DAYS[0])],
+        market_orders=[(1, dt.date(2024, 11, 1), 1, 1, "Completed")],
+        order_items=[(1, 1, 2, 1, Decimal("3.00")), (2, 20, 1, 4, Decimal("9.00")), (3, 20, 2, None, Decimal("1.00")),
+                     (4, 21, 1, None, Decimal("9.00")), (5, None, 1, 2, None)],
+        sale_requests=[request(1, DAYS[0], 20, 100, 1, 2), request(2, DAYS[1], 30, 101, 2, 1), request(3, DAYS[3], 31, 102, 1, 5),
+                       request(4, DAYS[3], 21, 103, 2, 0)])
+    folder = make_tables(**tables)
+    book, store = str(tmp_path / "book"), str(tmp_path / "summary")
+    daily.open_book(spark, folder, book)
+    cube.start_summary(spark, book, store)
+    assert_same(cube.update_summary(spark, book, store), duck_connection(folder), cube.BUILD_SALES_CUBE_SQL)
+    for day in DAYS:
+        daily.post_days(spark, book, until=day)
+        found = sorted(map(str, cube.update_summary(spark, book, store).collect()))
+        assert found == sorted(map(str, cube.sales_cube(spark, book).collect()))
+        assert found == sorted(map(str, cube.update_summary(spark, book, store).collect()))
+    assert_same(cube.refresh_sales_cube(spark, folder), duck_connection(folder), cube.REFRESH_SALES_CUBE_SQL)
+
+
+def test_refreshed_summary_equals_reference(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    assert_same(cube.refresh_sales_cube(spark, folder), duck_connection(folder), cube.REFRESH_SALES_CUBE_SQL)
