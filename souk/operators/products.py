@@ -481,3 +481,33 @@ nx AS (SELECT category_id, price, lag(price) OVER (PARTITION BY category_id ORDE
 SELECT p.product_id, p.category_id, p.price, nx.pp AS previous_price, nx.pid AS previous_product_id
 FROM p JOIN nx ON nx.category_id = p.category_id AND nx.price = p.price
 """
+
+
+def stock_cover(spark: SparkSession, path: str, as_of: str = "2024-12-31", days: int = 90) -> DataFrame:
+    """How many days each product's stock lasts at the pace of the last ``days``, and the money it ties up.
+
+    Products without stock are left out. ``days_of_cover`` is NULL for what did not
+    sell: that stock lasts for ever at this pace.
+    """
+    t = load(spark, path)
+    last = F.lit(as_of).cast("date")
+    stock = t.inventory.groupBy("product_id").agg(F.sum("stock").alias("stock")).where("stock > 0")
+    sold = order_lines(t, "order_date", line_columns=("product_id", "quantity")).where(F.col("order_date") <= last)
+    recent = F.when(F.col("order_date") > F.date_sub(last, days), F.col("quantity"))
+    pace = sold.groupBy("product_id").agg(F.sum(recent).alias("sold"), F.max("order_date").alias("last_sold"))
+    units = F.coalesce("sold", F.lit(0))
+    return t.products.join(stock, "product_id").join(pace, "product_id", "left").select(
+        "product_id", "product_name", "stock", money(F.col("stock") * F.col("cogs")).alias("stock_value"), units.alias("units_sold"), "last_sold",
+        F.when(units > 0, F.col("stock") * float(days) / units).alias("days_of_cover"))
+
+
+STOCK_COVER_SQL = f"""
+WITH {DISTINCT_FACTS},
+s AS (SELECT product_id, sum(stock) AS stock FROM inventory GROUP BY 1 HAVING sum(stock) > 0),
+p AS (SELECT l.product_id, sum(l.quantity) FILTER (o.order_date > DATE '2024-12-31' - 90) AS sold, max(o.order_date) AS last_sold
+      FROM l JOIN o ON o.order_id = l.order_id WHERE o.order_date <= DATE '2024-12-31' GROUP BY 1)
+SELECT g.product_id, g.product_name, CAST(s.stock AS BIGINT) AS stock, CAST(s.stock * g.cogs AS DECIMAL(38,2)) AS stock_value,
+       CAST(coalesce(p.sold, 0) AS BIGINT) AS units_sold, p.last_sold,
+       CASE WHEN p.sold > 0 THEN CAST(s.stock AS DOUBLE) * 90 / CAST(p.sold AS DOUBLE) END AS days_of_cover
+FROM products g JOIN s ON s.product_id = g.product_id LEFT JOIN p ON p.product_id = g.product_id
+"""

@@ -37,10 +37,9 @@ from souk.operators.posting import (
 )
 from souk.schema import SCHEMAS
 from souk.session import fresh_run_folder
+from souk.streaming.state import run_to_end
 from souk.tables import RetailTables, load
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-KEYED_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # The history's ids are kept as blocks of this many bits, spread over so many groups; a running stream must keep both.
 BLOCK, ID_GROUPS = 1024, 1024
 # Id columns checked for reuse, with the stored table that already owns ids of that kind.
@@ -166,19 +165,7 @@ def run_posting_stream(spark: SparkSession, path: str, run: str, source: str | N
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source or os.path.join(post.t.root, "sale_requests*.parquet"))
-    before = spark.conf.get(STATE_STORE)
-    # A query takes its settings when it starts; state by id needs the keyed store.
-    spark.conf.set(STATE_STORE, KEYED_STORE)
-    try:
-        query = (
-            first_deliveries(stream, post.t).writeStream.foreachBatch(post)
-            .option("checkpointLocation", os.path.join(run, "checkpoint"))
-            .trigger(availableNow=True)
-            .start()
-        )
-    finally:
-        spark.conf.set(STATE_STORE, before)
-    query.awaitTermination()
+    run_to_end(first_deliveries(stream, post.t), post, run)
     return post
 
 
