@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the reports are designed around: adaptive execution re-plans joins
 # and partition counts from runtime sizes and splits skewed join partitions.
@@ -49,3 +49,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the checkpoint directory."""
     return os.path.join(checkpoint_root(spark), "souk-runs", f"{job}-{uuid.uuid4().hex}")
+
+
+def store(rows: DataFrame, job: str) -> DataFrame:
+    """Write ``rows`` once to the shared checkpoint folder and go on from the stored copy.
+
+    Later steps then survive the loss of an executor without redoing the work
+    above, and Spark knows the size of what it joins. It also deals both sides of a
+    join out anew, which lets adaptive execution split a key that holds very many rows.
+    """
+    path = fresh_run_folder(rows.sparkSession, job)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
