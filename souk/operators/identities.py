@@ -56,7 +56,8 @@ def link_duplicate_customers(spark: SparkSession, path: str, neighbours: int = 5
     """Every customer that seems to be recorded more than once, with the person and how many records there are.
 
     ``person_id`` is the smallest customer id of the person. Customers without a first or
-    last name are left alone: too little speaks for who they are.
+    last name are left alone: too little speaks for who they are. A missing state agrees
+    with any, so such a record can bring namesakes from two states together.
     """
     customers = load(spark, path).customers
     spelled = store(customers.select(
