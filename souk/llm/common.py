@@ -12,25 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from souk.session import fresh_run_folder
-
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The stored Parquet table ``table`` under ``folder``."""
     return spark.read.parquet(os.path.join(folder, f"{table}.parquet"))
 
 
-def store(rows: DataFrame, job: str) -> DataFrame:
-    """Write ``rows`` once to the shared checkpoint folder and go on from the stored copy.
-
-    Later steps then survive the loss of an executor without redoing the work
-    above, and Spark knows the size of what it joins.
-    """
-    path = fresh_run_folder(rows.sparkSession, job)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def without(rows: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is not in ``dropped``.
 

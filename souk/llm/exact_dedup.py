@@ -12,7 +12,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.llm.common import read, store, without
+from souk.llm.common import read, without
+from souk.session import store
 
 
 def normalised(text: Column) -> Column:

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from souk.llm.common import map_texts, read, store
+from souk.llm.common import map_texts, read
+from souk.session import store
 
 KINDS = ("email", "ip", "card", "phone")
 

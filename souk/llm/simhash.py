@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from souk.llm.common import map_texts, read, store, whole_groups, without
-from souk.llm.components import connected_components
+from souk.functions.components import connected_components
+from souk.llm.common import map_texts, read, whole_groups, without
+from souk.session import store
 
 BITS = 64
 SHINGLES_AT_ONCE = 1 << 16
@@ -157,11 +158,11 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = 4, distance:
     prints = store(fingerprints(documents, words_per_shingle, id, text).toDF("id", "print"), "fingerprints")
     distinct = prints.groupBy("print").agg(F.min("id").alias("low"))
     roots = connected_components(near_links(distinct, distance))
-    rooted = distinct.join(roots.toDF("print", "root"), "print", "left").select(
-        "print", "low", F.coalesce("root", "print").alias("root"))
-    named = store(
-        rooted.join(rooted.groupBy("root").agg(F.min("low").alias("component_id")), "root")
-        .select("print", "component_id"), "components")
+    rooted = store(distinct.join(roots.toDF("print", "root"), "print", "left").select(
+        "print", "low", F.coalesce("root", "print").alias("root")), "rooted-fingerprints")
+    # Both sides are stored, so a group that holds very many fingerprints is split over tasks.
+    names = store(rooted.groupBy("root").agg(F.min("low").alias("component_id")), "component-names")
+    named = store(rooted.join(names, "root").select("print", "component_id"), "components")
     return prints.join(named, "print").select(
         F.col("id").alias(id),
         F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
