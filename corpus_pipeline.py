@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in stages that are each stored before the next.
 
 Each stage is a function of (spark, docs, folder). All but the last return
-documents with the columns they got.
+documents with the columns they got. NULL texts count as empty: they get a quality
+score like any other, and one of them stays as a copy. Documents need the columns
+doc_id and text; an empty table passes every stage as such.
 """
 
 from __future__ import annotations
@@ -33,8 +35,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data by its kind."""
-    return pii.redact(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace personal data by its kind, and bring the length of the text, if there is one, up to date."""
+    hidden = pii.redact(docs)
+    return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else hidden
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
