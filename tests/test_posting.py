@@ -174,6 +174,30 @@ def test_stream_matches_reference_on_split_feed(spark, data_root, tmp_path):
     assert_same(alerts, con, STREAM_LOW_STOCK_ALERTS_SQL)
 
 
+def test_a_resumed_stream_does_not_read_the_history_again(spark, make_tables, tmp_path):
+    """Taken ids are remembered: emptying the stored history between two runs frees none of them."""
+    tables = _catalogue()
+    tables["inventory"] = [(11, 1, 50, 1, DAY)]
+    tables["market_orders"] = [(i, DAY, 2, 5, "Completed") for i in (-3, 0, 100, 1023, 1024, 5_000_000_000)]
+    folder = make_tables(**tables)
+    schema = spark.read.parquet(os.path.join(folder, "sale_requests.parquet")).schema
+    feed, run = tmp_path / "feed", str(tmp_path / "run")
+
+    def land(part, rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(feed / f"part={part}"))
+
+    land(0, [_request(1, 7000, 2, 5, 8000, 1, 1)])
+    post_sales_stream(spark, folder, out=run, source=str(feed / "*"))
+    for name in ("market_orders", "order_items"):
+        spark.createDataFrame([], spark.read.parquet(os.path.join(folder, f"{name}.parquet")).schema).write.mode("overwrite").parquet(
+            os.path.join(folder, f"{name}.parquet"))
+    taken = [-3, 0, 100, 1023, 1024, 5_000_000_000, 7000]
+    free = [-4, 1, 1022, 1025, 5_000_000_001]
+    land(1, [_request(10 + n, order, 2, 5, 8100 + n, 1, 1) for n, order in enumerate(taken + free)] + [_request(50, 7100, 2, 5, 1000, 1, 1)])
+    found = {r.order_id: r.status for r in post_sales_stream(spark, folder, out=run, source=str(feed / "*")).where("request_seq > 1").collect()}
+    assert found == {i: "duplicate_key" for i in taken} | {i: "accepted" for i in free} | {7100: "duplicate_key"}
+
+
 def test_posting_steps_store_what_they_return(spark, make_tables, tmp_path):
     from souk.operators.posting import append_sales, decrement_inventory
 
