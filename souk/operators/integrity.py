@@ -6,9 +6,9 @@ Parquet tables cannot enforce constraints, so each one becomes a job:
 * foreign keys: per reference, non-NULL values absent from the parent's key column;
 * text limits: values longer than the declared limit, in Unicode code points.
 
-Each check filters or pre-aggregates before it shuffles: key counts use
-partial aggregation, orphan values are folded to one row per value before the
-anti join, and the length check shuffles only violating rows.
+Keys are nearly all different, so they are shuffled as they are and counted once.
+References are folded to one row per value before the anti join, and the length
+check shuffles only violating rows.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.schema import FOREIGN_KEYS, PRIMARY_KEYS, RETAIL_TABLES, TEXT_LIMITS
+from souk.session import spread
 from souk.tables import load
 
 
@@ -32,7 +33,7 @@ def check_primary_keys(spark: SparkSession, path: str) -> DataFrame:
     parts = []
     for name in RETAIL_TABLES:
         key = PRIMARY_KEYS[name]
-        counts = t.raw(name).groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
+        counts = spread(t.raw(name).select(key), key).groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
         bad = counts.where(F.col(key).isNull() | (F.col("row_count") >= 2))
         parts.append(bad.select(
             F.lit(name).alias("table_name"), F.lit(key).alias("key_column"),
@@ -58,7 +59,7 @@ def check_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
             t.raw(child).select(column).where(F.col(column).isNotNull())
             .groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
         )
-        keys = t.raw(parent).select(F.col(PRIMARY_KEYS[parent]).alias(column)).distinct()
+        keys = spread(t.raw(parent).select(F.col(PRIMARY_KEYS[parent]).alias(column)), column)
         orphans = counts.join(keys, column, "left_anti")
         parts.append(orphans.select(
             F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
