@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from decimal import Decimal
 
 from souk.operators.integrity import check_foreign_keys
+from souk.tables import load
 
 LINES = [(i, i, 1, 1, Decimal("2.00")) for i in range(50)]
 
@@ -27,3 +28,12 @@ def test_references_are_spread(spark, make_tables):
         orphans = check_foreign_keys(spark, folder)
         assert orphans.rdd.getNumPartitions() >= partitions
         assert orphans.where("column_name = 'order_id'").count() == 40
+
+
+def test_order_lines_are_spread(spark, make_tables):
+    folder = make_tables(order_items=LINES + LINES[:5], market_orders=[(i, None, 1, 1, "Completed") for i in range(50)])
+    t = load(spark, folder)
+    with no_broadcasts(spark) as partitions:
+        for rows in (t.lines("order_id"), t.orders("customer_id"), t.lines("order_id").join(t.orders("customer_id"), "order_id")):
+            assert rows.rdd.getNumPartitions() == partitions
+            assert rows.count() == 50
