@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from souk.operators.integrity import VIOLATION_REPORT_SQL, violation_report
 from souk.plans.posting import mark_complete
-from souk.schema import FOREIGN_KEYS, PRIMARY_KEYS, RETAIL_TABLES
-from souk.session import fresh_run_folder
+from souk.schema import FACT_TABLES, FOREIGN_KEYS, PRIMARY_KEYS, RETAIL_TABLES
+from souk.session import fresh_run_folder, spread
 from souk.tables import load
 
 
@@ -63,7 +63,8 @@ def validate_retail_tables(spark: SparkSession, path: str, out: str | None = Non
             bad = bad | F.col(mark).isNotNull()
         flagged.where(bad).select(*raw.columns).write.parquet(os.path.join(run, "quarantine", table))
         # Rows kept share a key only when they are copies, so one row per key is the distinct set.
-        clean.select(*raw.columns).dropDuplicates([key]).write.parquet(os.path.join(run, "clean", table))
+        kept = clean.select(*raw.columns)
+        (spread(kept, key) if table in FACT_TABLES else kept).dropDuplicates([key]).write.parquet(os.path.join(run, "clean", table))
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
         list(pool.map(split, RETAIL_TABLES))
