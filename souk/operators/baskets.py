@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souk.functions.ranking import materialize, row_number_global
+from souk.session import spread, store
 from souk.tables import RetailTables, load
 
+# Most entries in one list of alike products, and the unit that their likeness is kept in.
+LIST, BILLION = 100, 1_000_000_000
+
 
 def _baskets(t: RetailTables) -> DataFrame:
     """(order_id, product_id), each known product of an order once, clustered by order."""
@@ -76,22 +80,44 @@ def recommend_products(spark: SparkSession, path: str, n: int = 5, similar: int
     pairs = _pairs(baskets).select("product_a", "product_b", likeness)
     both = pairs.union(pairs.select("product_b", "product_a", "likeness")).toDF("product_id", "other", "likeness")
     nearest = Window.partitionBy("product_id").orderBy(F.desc("likeness"), "other")
-    alike = both if similar is None else both.withColumn("nth", F.row_number().over(nearest)).where(F.col("nth") <= similar).drop("nth")
-
+    alike = both.withColumn("nth", F.row_number().over(nearest) - 1)
+    if similar is not None:
+        alike = alike.where(F.col("nth") < similar)
+    # Products travel to the customers by short numbers, in lists, and likeness as billionths: a fraction of the bytes.
+    numbers = row_number_global(t.products.select("product_id", "product_name"), [F.col("product_id")], "number").withColumn("number", F.col("number").cast("int"))
+    others = numbers.select(F.col("product_id").alias("other"), F.col("number").alias("other_number"))
+    lists = (
+        alike.join(others, "other").groupBy("product_id", F.expr(f"nth div {LIST}").alias("part"))
+        .agg(F.collect_list(F.struct("other_number", F.round(F.col("likeness") * BILLION).cast("int").alias("billionths"))).alias("alike"))
+        .select("product_id", F.col("alike.other_number").alias("others"), F.col("alike.billionths").alias("billionths"))
+    )
     owners = t.orders("customer_id", where=F.col("customer_id").isNotNull())
-    bought = materialize(baskets.join(owners, "order_id").select("customer_id", "product_id").distinct())
-    learned = bought.join(alike, "product_id").select("customer_id", F.col("other").alias("product_id"), "likeness")
-    sold = t.products.select("product_id").join(baskets.groupBy("product_id").count(), "product_id", "left")
-    best = row_number_global(sold.select("product_id", F.coalesce("count", F.lit(0)).alias("sold")), [F.desc("sold"), F.col("product_id")], "place")
-    # A customer who bought b products lacks at least n of the n + b best sellers.
-    owned = t.customers.select("customer_id").join(bought.groupBy("customer_id").count(), "customer_id", "left")
-    places = owned.select("customer_id", F.explode(F.sequence(F.lit(1), F.coalesce("count", F.lit(0)) + n)).alias("place"))
-    popular = places.join(best, "place").select("customer_id", "product_id", F.lit(0.0).alias("likeness"))
+    bought = store(
+        baskets.join(owners, "order_id").select("customer_id", "product_id").distinct()
+        .join(t.customers.select("customer_id"), "customer_id", "left_semi"), "recommend_products")
+    learned = spread(
+        bought.join(numbers.select("product_id", "number").join(lists, "product_id", "left"), "product_id").drop("product_id"), "customer_id", times=8)
+    # The bought product itself comes without a likeness, which marks it as owned.
+    entries = F.concat(F.array(F.struct(F.col("number"), F.lit(None).cast("int").alias("billionths"))),
+                       F.coalesce(F.arrays_zip(F.col("others").alias("number"), F.col("billionths")), F.array()))
     scored = (
-        learned.union(popular).groupBy("customer_id", "product_id").agg(F.round(F.sum("likeness"), 6).alias("score"))
-        .join(bought, ["customer_id", "product_id"], "left_anti").join(t.customers.select("customer_id"), "customer_id", "left_semi")
+        learned.select("customer_id", F.inline(entries)).groupBy("customer_id", "number")
+        .agg(F.round(F.sum(F.col("billionths") / BILLION), 6).alias("score"), F.count_if(F.col("billionths").isNull()).alias("owned"))
+        .where("owned = 0").drop("owned")
     )
-    order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    top = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
-    return top.join(t.products.select("product_id", "product_name"), "product_id").select(
+    order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "number")
+    ranked = F.row_number().over(order)
+    top = store(scored.withColumn("rank", ranked).where(F.col("rank") <= n).drop("rank"), "recommend_products")
+
+    # Best sellers can only reach the list of a customer who has fewer than n products with a score.
+    full = top.where("score > 0").groupBy("customer_id").count().where(F.col("count") >= n)
+    short = t.customers.select("customer_id").join(full, "customer_id", "left_anti")
+    sold = numbers.select("product_id", "number").join(baskets.groupBy("product_id").count(), "product_id", "left")
+    best = row_number_global(sold.select("product_id", "number", F.coalesce("count", F.lit(0)).alias("sold")), [F.desc("sold"), F.col("product_id")], "place")
+    # A customer who bought b products lacks at least n of the n + b best sellers.
+    owned = short.join(bought.groupBy("customer_id").count(), "customer_id", "left")
+    places = owned.select("customer_id", F.explode(F.sequence(F.lit(1), F.coalesce("count", F.lit(0)) + n)).alias("place"))
+    popular = places.join(best, "place").join(bought, ["customer_id", "product_id"], "left_anti").select("customer_id", "number", F.lit(0.0).alias("score"))
+    filled = top.union(popular).groupBy("customer_id", "number").agg(F.max("score").alias("score"))
+    return filled.withColumn("rank", ranked).where(F.col("rank") <= n).join(numbers, "number").select(
         "customer_id", "rank", "product_id", "product_name", "score")
