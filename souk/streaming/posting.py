@@ -40,20 +40,44 @@ from souk.session import fresh_run_folder
 from souk.streaming.state import run_to_end
 from souk.tables import RetailTables, load
 
-# The history's ids are kept as blocks of this many bits, spread over so many groups; a running stream must keep both.
+# Ids are kept in blocks of this many, spread over so many groups; a running stream must keep both.
 BLOCK, ID_GROUPS = 1024, 1024
 # Id columns checked for reuse, with the stored table that already owns ids of that kind.
 ID_KINDS = {"order_id": "market_orders", "order_item_id": "order_items"}
 
 
+class Blocks:
+    """A part of the state read and written in blocks of ids, each at most once per call."""
+
+    def __init__(self, state):
+        self.state, self.read, self.changed = state, {}, set()
+
+    def find(self, id: int) -> tuple[dict[int, int], int]:
+        """The block of ``id``, as place -> request_seq, and the place of ``id`` in it."""
+        block, place = divmod(id, BLOCK)
+        if block not in self.read:
+            found = self.state.getValue((block,))
+            self.read[block] = dict(zip(found[0], found[1])) if found else {}
+        return self.read[block], place
+
+    def put(self, id: int, seq: int) -> None:
+        block, place = self.find(id)
+        block[place] = seq
+        self.changed.add(id // BLOCK)
+
+    def save(self) -> None:
+        for block in self.changed:
+            self.state.updateValue((block,), (list(self.read[block]), list(self.read[block].values())))
+
+
 class IdOwners(StatefulProcessor):
     """Remembers which request first used each id, and tells later ones that it is taken."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.history = handle.getMapState("history", "block long", "used binary")
-        self.owners = handle.getMapState("owners", "id long", "request_seq long")
+        self.owners = handle.getMapState("owners", "block long", "places array<int>, requests array<long>")
         # Requests that own no id, so that their copies are known as well.
-        self.others = handle.getMapState("others", "request_seq long", "known boolean")
+        self.others = handle.getMapState("others", "block long", "places array<int>, requests array<long>")
 
     def handleInitialState(self, key, initialState: Row, timerValues) -> None:
         used = sum(1 << place for place in initialState["places"])
@@ -61,6 +85,7 @@ class IdOwners(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         kind, blocks = key[0], {}
+        owners, others = Blocks(self.owners), Blocks(self.others)
 
         def in_history(id: int) -> bool:
             block, place = divmod(id, BLOCK)
@@ -73,14 +98,19 @@ class IdOwners(StatefulProcessor):
             seq, id = row["request"]["request_seq"], row["id"]
             owner = None
             if id is not None and not in_history(id):
-                owner = self.owners.getValue((id,))
+                block, place = owners.find(id)
+                owner = block.get(place)
                 if owner is None:
-                    self.owners.updateValue((id,), (seq,))
+                    owners.put(id, seq)
                     yield Row(kind=kind, taken=False, request=row["request"])
                     continue
-            if (owner is None or owner[0] != seq) and not self.others.containsKey((seq,)):
-                self.others.updateValue((seq,), (True,))
-                yield Row(kind=kind, taken=id is not None, request=row["request"])
+            if owner is None or owner != seq:
+                block, place = others.find(seq)
+                if place not in block:
+                    others.put(seq, seq)
+                    yield Row(kind=kind, taken=id is not None, request=row["request"])
+        owners.save()
+        others.save()
 
     def close(self) -> None:
         pass
