@@ -17,6 +17,7 @@ the last completed micro-batch. Stock never returns: nothing restocks.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -57,7 +58,8 @@ class Blocks:
         block, place = divmod(id, BLOCK)
         if block not in self.read:
             found = self.state.getValue((block,))
-            self.read[block] = dict(zip(found[0], found[1])) if found else {}
+            stored = array("q", bytes(found[0]) if found else b"")
+            self.read[block] = dict(zip(stored[::2], stored[1::2]))
         return self.read[block], place
 
     def put(self, id: int, seq: int) -> None:
@@ -67,7 +69,8 @@ class Blocks:
 
     def save(self) -> None:
         for block in self.changed:
-            self.state.updateValue((block,), (list(self.read[block]), list(self.read[block].values())))
+            pairs = array("q", [number for pair in self.read[block].items() for number in pair])
+            self.state.updateValue((block,), (pairs.tobytes(),))
 
 
 class IdOwners(StatefulProcessor):
@@ -75,9 +78,9 @@ class IdOwners(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.history = handle.getMapState("history", "block long", "used binary")
-        self.owners = handle.getMapState("owners", "block long", "places array<int>, requests array<long>")
+        self.owners = handle.getMapState("owners", "block long", "places_and_requests binary")
         # Requests that own no id, so that their copies are known as well.
-        self.others = handle.getMapState("others", "block long", "places array<int>, requests array<long>")
+        self.others = handle.getMapState("others", "block long", "places_and_requests binary")
 
     def handleInitialState(self, key, initialState: Row, timerValues) -> None:
         used = sum(1 << place for place in initialState["places"])
