@@ -43,6 +43,8 @@ from souk.tables import RetailTables, load
 
 # Ids are kept in blocks of this many, spread over so many groups; a running stream must keep both.
 BLOCK, ID_GROUPS = 1024, 1024
+ID_BLOCK = f"(id - pmod(id, {BLOCK})) div {BLOCK}"
+ID_GROUP = f"coalesce(pmod({ID_BLOCK}, {ID_GROUPS}), 0)"
 # Id columns checked for reuse, with the stored table that already owns ids of that kind.
 ID_KINDS = {"order_id": "market_orders", "order_item_id": "order_items"}
 
@@ -83,8 +85,10 @@ class IdOwners(StatefulProcessor):
         self.others = handle.getMapState("others", "block long", "places_and_requests binary")
 
     def handleInitialState(self, key, initialState: Row, timerValues) -> None:
-        used = sum(1 << place for place in initialState["places"])
-        self.history.updateValue((initialState["block"],), (used.to_bytes(BLOCK // 8, "little"),))
+        used = bytearray(BLOCK // 8)
+        for word in initialState["words"]:
+            used[8 * word["word"]:8 * word["word"] + 8] = word["bits"].to_bytes(8, "little", signed=True)
+        self.history.updateValue((initialState["block"],), (bytes(used),))
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         kind, blocks = key[0], {}
@@ -97,21 +101,20 @@ class IdOwners(StatefulProcessor):
                 blocks[block] = int.from_bytes(found[0], "little") if found else 0
             return bool(blocks[block] >> place & 1)
 
-        for row in sorted(rows, key=lambda r: r["request"]["request_seq"]):
-            seq, id = row["request"]["request_seq"], row["id"]
+        for id, seq, request in sorted(((row["id"], row["request_seq"], row["request"]) for row in rows), key=lambda r: r[1]):
             owner = None
             if id is not None and not in_history(id):
                 block, place = owners.find(id)
                 owner = block.get(place)
                 if owner is None:
                     owners.put(id, seq)
-                    yield Row(kind=kind, taken=False, request=row["request"])
+                    yield Row(kind=kind, taken=False, request=request)
                     continue
             if owner is None or owner != seq:
                 block, place = others.find(seq)
                 if place not in block:
                     others.put(seq, seq)
-                    yield Row(kind=kind, taken=id is not None, request=row["request"])
+                    yield Row(kind=kind, taken=id is not None, request=request)
         owners.save()
         others.save()
 
@@ -119,25 +122,30 @@ class IdOwners(StatefulProcessor):
         pass
 
 
-def _grouped(rows: DataFrame):
-    """Rows with ``kind`` and ``block``, in the groups that share a part of the state."""
-    return rows.withColumn("part", F.coalesce(F.pmod("block", F.lit(ID_GROUPS)), F.lit(0))).groupBy("kind", "part")
+def used_ids(t: RetailTables) -> DataFrame:
+    """The ids of the stored history: ``words`` of 64 bits for each ``kind``, ``part`` and ``block``, one bit per id."""
+    ids = [t.raw(table).select(F.lit(column).alias("kind"), F.col(column).alias("id")) for column, table in ID_KINDS.items()]
+    word = F.expr(f"cast(pmod(id, {BLOCK}) div 64 as int)").alias("word")
+    bits = F.expr("bit_or(shiftleft(1L, cast(pmod(id, 64) as int)))").alias("bits")
+    words = ids[0].union(ids[1]).where(F.col("id").isNotNull()).groupBy(
+        "kind", F.expr(ID_GROUP).alias("part"), F.expr(ID_BLOCK).alias("block"), word).agg(bits)
+    return words.groupBy("kind", "part", "block").agg(F.collect_list(F.struct("word", "bits")).alias("words"))
 
 
 def first_deliveries(requests: DataFrame, t: RetailTables) -> DataFrame:
     """Each request of the stream once per kind of id, with whether that id was ``taken`` before it.
 
-    Returns ``kind``, ``taken`` and ``request``, a struct of the request's columns.
+    Returns ``kind``, ``taken`` and ``request``, a struct of the request's columns. On the way through the state
+    a request is one text, which costs Python a fraction of the time that its single columns take.
     """
-    block, place = F.expr(f"(id - pmod(id, {BLOCK})) div {BLOCK}").alias("block"), F.pmod("id", F.lit(BLOCK)).alias("place")
-    used = [t.raw(table).select(F.lit(column).alias("kind"), F.col(column).alias("id")) for column, table in ID_KINDS.items()]
-    history = used[0].union(used[1]).groupBy("kind", block).agg(F.collect_set(place).alias("places"))
-    request = F.struct(*requests.columns).alias("request")
+    exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     keys = F.explode(F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("id")) for c in ID_KINDS])).alias("key")
-    rows = requests.select(keys, request).select("key.*", "request").withColumn("block", block)
-    fields = ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in requests.schema)
-    return _grouped(rows).transformWithState(
-        IdOwners(), f"kind string, taken boolean, request struct<{fields}>", "append", "none", initialState=_grouped(history))
+    rows = requests.select(keys, "request_seq", F.to_json(F.struct(*requests.columns), exact).alias("request")).select(
+        "key.*", "request_seq", "request").withColumn("part", F.expr(ID_GROUP))
+    first = rows.groupBy("kind", "part").transformWithState(
+        IdOwners(), "kind string, taken boolean, request string", "append", "none",
+        initialState=used_ids(t).groupBy("kind", "part"))
+    return first.select("kind", "taken", F.from_json("request", requests.schema, exact).alias("request"))
 
 
 class StreamPosting:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from souk.streaming.posting import BLOCK, Blocks
+from souk.streaming.posting import BLOCK, Blocks, IdOwners, used_ids
+from souk.tables import load
 
 
 class CountedState:
@@ -30,3 +31,16 @@ def test_ids_of_a_block_cost_one_read_and_one_write():
     assert block[place] == 6
     again.save()
     assert (state.reads, state.writes) == (3, 2)
+
+
+def test_ids_of_the_history_arrive_as_bits(spark, make_tables):
+    ids = [-1, *range(BLOCK - 1), BLOCK + 63]
+    folder = make_tables(market_orders=[(i, None, 1, 1, "Completed") for i in ids + ids[:9]])
+    rows = [r.asDict(True) for r in used_ids(load(spark, folder)).collect()]
+    assert {r["block"]: len(r["words"]) for r in rows} == {-1: 1, 0: BLOCK // 64, 1: 1}
+    owners = IdOwners()
+    owners.history = CountedState()
+    for row in rows:
+        owners.handleInitialState((row["kind"], row["part"]), row, None)
+    blocks = {key[0]: int.from_bytes(value[0], "little") for key, value in owners.history.values.items()}
+    assert blocks == {-1: 1 << BLOCK - 1, 0: (1 << BLOCK - 1) - 1, 1: 1 << 63}
