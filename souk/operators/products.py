@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from souk.functions.expressions import money, ratio_half_up
 from souk.functions.ranking import dense_rank_global, rank_within_groups, row_number_global
 from souk.operators.common import DISTINCT_FACTS, order_lines, sql_ratio
-from souk.tables import load
+from souk.session import spread
+from souk.tables import RetailTables, load
+
+# Parts that a product's order lines are split into where each of them meets the product.
+PRODUCT_PARTS = 16
 
 
 def _product_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -84,12 +88,23 @@ FROM g, a
 """
 
 
+def category_lines(t: RetailTables) -> DataFrame:
+    """Order lines of catalogue products with their customer and category.
+
+    The products are spread over all shuffle partitions, and the lines go where they are: no task gets more lines as
+    the tables grow. Each product is given to every part of its lines, so that a best seller does not fill one task.
+    """
+    parts = F.sequence(F.lit(0), F.lit(PRODUCT_PARTS - 1)).cast("array<bigint>")
+    products = t.products.select("product_id", "category_id", F.explode(parts).alias("part"))
+    lines = order_lines(t, "customer_id").withColumn("part", F.pmod(F.xxhash64("order_id"), F.lit(PRODUCT_PARTS)))
+    return lines.join(spread(products, "product_id", "part"), ["product_id", "part"]).select("customer_id", "category_id", "total_sale")
+
+
 def least_selling_category_by_state(spark: SparkSession, path: str) -> DataFrame:
     """In each customer state, the category name(s) with the lowest revenue, ties kept."""
     t = load(spark, path)
     # A customer buys in few categories: folding by category leaves far fewer rows than by product.
-    per_pair = order_lines(t, "customer_id").join(t.products.select("product_id", "category_id"), "product_id").groupBy(
-        "customer_id", "category_id").agg(F.sum("total_sale").alias("revenue"))
+    per_pair = category_lines(t).groupBy("customer_id", "category_id").agg(F.sum("total_sale").alias("revenue"))
     named = (
         per_pair.join(t.customers.select("customer_id", "state"), "customer_id")
         .join(t.categories, "category_id")
